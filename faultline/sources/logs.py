@@ -10,6 +10,7 @@ object or array gives its JSON text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,10 @@ def _quote(name: str) -> str:
 
 
 def _path(name: str) -> str:
-    return "$['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']"
+    """Variant path of a top-level field, as it appears inside a SQL string literal."""
+    if re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
+        return "$." + name
+    return '$["' + name.replace("\\", "\\\\").replace('"', '\\"').replace("'", "\\'") + '"]'
 
 
 def classify(records: DataFrame) -> DataFrame:
