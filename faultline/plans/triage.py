@@ -16,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.operators import alerts, clustering, features, scoring, selection
+from faultline.operators import alerts, jobs, scoring, selection
+from faultline.operators.jobs import fit_text_clusters
 from faultline.operators import summary as ops
-from faultline.schema import KMEANS_SEED, NUM_FEATURES, OUTLIER_CLUSTERS, OUTLIER_RANK, SUMMARY_STORE_COLUMNS
+from faultline.schema import OUTLIER_CLUSTERS, OUTLIER_RANK
 from faultline.sources import outbox as ob
 from faultline.sources.tables import read_table
 
@@ -153,15 +154,6 @@ def outliers_supplied_centres(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- fitted (k-means)
 
-def fit_text_clusters(rows: DataFrame, k: int, seed: int = KMEANS_SEED, num_features: int = NUM_FEATURES):
-    """Hashed TF-IDF and k-means over ``rows`` (each row one document).
-    Returns (docs, fit)."""
-    docs = features.documents(rows).persist()
-    feats = clustering.hashed_tf_idf(docs, num_features)
-    fit = clustering.fit_clusters(feats, k, seed)
-    return docs, fit
-
-
 def _per_text(docs: DataFrame, fit) -> DataFrame:
     return (fit.assignment.join(docs.select("doc", "analysis_text", "copies"), "doc")
             .select("analysis_text", "copies", "cluster", "square_distance", "rounded_distance"))
@@ -223,3 +215,28 @@ def fitted_representatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     best = scored.groupBy("cluster").agg(
         F.min(F.struct("rounded_distance", "display_text", "analysis_text", "square_distance")).alias("b"))
     return best.select("cluster", "b.display_text", "b.analysis_text", "b.square_distance")
+
+
+# ---------------------------------------------------------------- end-to-end jobs
+
+def _working_outbox(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """A copy of the stored outbox in a fresh folder, for a job to append to."""
+    from faultline.session import run_dir
+
+    path = run_dir(spark, job)
+    read_table(spark, tables_dir, "alert_outbox").write.mode("overwrite").parquet(path)
+    return path
+
+
+def failure_triage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triage the batches no triage alert has consumed; the alert rows are
+    appended to (a copy of) the outbox and returned."""
+    path = _working_outbox(spark, tables_dir, "triage_outbox")
+    return jobs.triage_job(spark, _summary(spark, tables_dir), path, read_table(spark, tables_dir, "alert_targets"))
+
+
+def outlier_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outlier alerts for the batches no outlier alert has consumed; appended
+    to (a copy of) the outbox and returned."""
+    path = _working_outbox(spark, tables_dir, "outlier_outbox")
+    return jobs.outlier_job(spark, _summary(spark, tables_dir), path, read_table(spark, tables_dir, "alert_targets"))

@@ -43,5 +43,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "fault
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))
         .getOrCreate()
     )
+
+
+def write_parallelism(spark: SparkSession) -> int:
+    """Number of tasks for a partitioned write: the session's shuffle
+    partition count. Giving the number explicitly keeps adaptive execution
+    from coalescing a write of many small folders into one task."""
+    try:
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        n = spark.sparkContext.defaultParallelism
+    return max(1, n)
