@@ -10,10 +10,10 @@ document and a centre with a common key are ever formed, never all pairs. A
 part that is empty because one side's keys all lie in the other is exactly 0.
 
 For a centre sharing no key the distance is |d|^2 + |c|^2, so among all such
-centres the one with the smallest |c|^2 (lowest id on ties) is nearest. The
-candidates for a document are therefore the centres it shares a key with plus
-that single smallest-norm centre; the nearest is the smallest distance
-rounded to ``decimals`` places, ties going to the lower cluster number.
+centres only those with the smallest |c|^2 (within one rounding unit) can be
+nearest. The candidates for a document are therefore the centres it shares a
+key with plus those few smallest-norm centres; the nearest is the smallest
+distance rounded to ``decimals`` places, ties going to the lower cluster.
 """
 
 from __future__ import annotations
@@ -75,9 +75,15 @@ def nearest_centres(weights: DataFrame, centres: DataFrame, key: str, decimals:
 
     if not cnorm_rows:
         raise ValueError("no non-empty centres to assign to")
-    smallest = min(cnorm_rows, key=lambda r: (r["c_norm2"], r["cluster"]))
-    lone = all_docs.select("doc", F.lit(smallest["cluster"]).cast("int").alias("cluster"),
-                           (F.col("d_norm2") + F.lit(smallest["c_norm2"])).alias("dist"))
+    # Centres sharing no key with a document are at |d|^2 + |c|^2, so only
+    # those within one rounding unit of the smallest |c|^2 can be nearest (or
+    # tie after rounding, where the lower cluster wins). There are few.
+    unit = 10.0 ** (-decimals)
+    floor_norm = min(r["c_norm2"] for r in cnorm_rows)
+    lone_centres = sorted((r["cluster"], r["c_norm2"]) for r in cnorm_rows if r["c_norm2"] <= floor_norm + unit)
+    lone = (all_docs.select("doc", "d_norm2", F.explode(F.array(*[
+        F.struct(F.lit(c).cast("int").alias("cluster"), F.lit(n).alias("c_norm2")) for c, n in lone_centres])).alias("c"))
+        .select("doc", F.col("c.cluster").alias("cluster"), (F.col("d_norm2") + F.col("c.c_norm2")).alias("dist")))
     cands = shared.unionByName(lone)
     best = cands.groupBy("doc").agg(
         F.min(F.struct(F.round("dist", decimals).alias("r"), F.col("cluster").alias("c"), F.col("dist").alias("d"))).alias("b"))

@@ -78,7 +78,8 @@ def infer_log_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_log_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exactly-once view: one row per delivery position."""
-    return feed.dedup_positions(_feed(spark, tables_dir))
+    return feed.dedup_positions(_feed(spark, tables_dir)).select(
+        "topic", "partition", "offset", "key", "value", "timestamp", "timestampType")
 
 
 def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
