@@ -2,9 +2,9 @@
 
 Lines are cut into short broker-time batches; a batch is marked when one of
 its lines carries the marker, and then every line of the batch is kept.
-Two rules exist: ``contains`` (the marker anywhere in the line, the intended
-rule) and ``equals`` (the whole line is the marker, the rule of the original
-monitor, which compared whole lines).
+Two rules exist: ``contains`` (the marker anywhere in the line, the default)
+and ``equals`` (the whole line must be the marker, a stricter rule kept for
+comparison).
 """
 
 from __future__ import annotations

@@ -129,3 +129,26 @@ def score_exact(rows: DataFrame, k: int, decimals: int = 6) -> DataFrame:
     best = nearest_centres(weights, centres, "term", decimals)
     return rows.join(best, "doc").withColumnRenamed("square_distance", "raw_distance") \
         .withColumnRenamed("rounded_distance", "square_distance")
+
+
+def own_centre_distance(weights: DataFrame, centres: DataFrame, assignment: DataFrame, key: str,
+                        decimals: int = 6) -> DataFrame:
+    """(doc, cluster, square_distance, rounded_distance) of each document to
+    the centre it is assigned to. Only the document's own centre is joined,
+    so the work is proportional to the documents' non-zero entries."""
+    dweights = weights.where(F.col("weight") != 0).select("doc", key, F.col("weight").alias("d_w"))
+    cen = centres.where(F.col("weight") != 0)
+    cnorm = cen.groupBy("cluster").agg(F.sum(F.col("weight") ** 2).alias("c_norm2"))
+    per_doc = assignment.select("doc", "cluster")
+    # Document side: its own entries against its centre's entry at the same key (0 when absent).
+    d_side = (dweights.join(per_doc, "doc")
+              .join(cen.withColumnRenamed("weight", "c_w"), ["cluster", key], "left")
+              .groupBy("doc", "cluster")
+              .agg(F.sum((F.col("d_w") - F.coalesce(F.col("c_w"), F.lit(0.0))) ** 2).alias("diff"),
+                   F.sum(F.col("c_w") ** 2).alias("shared_c")))
+    out = (per_doc.join(d_side, ["doc", "cluster"], "left").join(F.broadcast(cnorm), "cluster", "left")
+           .select("doc", "cluster",
+                   (F.coalesce(F.col("diff"), F.lit(0.0))
+                    + F.greatest(F.coalesce(F.col("c_norm2"), F.lit(0.0)) - F.coalesce(F.col("shared_c"), F.lit(0.0)),
+                                 F.lit(0.0))).alias("square_distance")))
+    return out.withColumn("rounded_distance", F.round("square_distance", decimals))

@@ -22,7 +22,7 @@ def find_job(name: str) -> Callable:
     raise KeyError(f"no job named {name!r}")
 
 
-def reference_sql(name: str) -> str | None:
+def expected_sql(name: str) -> str | None:
     """The DuckDB SQL stating what job ``name`` returns, if there is one."""
     from pathlib import Path
 

@@ -51,7 +51,8 @@ OUTBOX_SCHEMA = T.StructType([
     T.StructField("sent_at", T.TimestampNTZType()),
 ])
 
-# Defaults of the original jobs.
+# Job defaults: batch intervals, marker, frequency cut, feature size, k-means
+# seed and the outlier cluster count and rank.
 AGGREGATE_INTERVAL_SECONDS = 120
 MONITOR_INTERVAL_SECONDS = 2
 MARKER = "EXP-"
