@@ -72,12 +72,15 @@ def payload(records: DataFrame, name: str = "payload") -> DataFrame:
 def dedup_positions(records: DataFrame) -> DataFrame:
     """One row per delivery position (topic, partition, offset).
 
-    Replayed deliveries are identical rows at the same position, so which copy
-    survives does not matter. Producer retries sit at new offsets and stay.
-    The shuffle is keyed on the position, which is close to unique, so no key
-    can be hot.
+    Replayed deliveries are identical in every column, including the
+    position, so de-duplicating whole rows keeps exactly one row per
+    position; producer retries sit at new offsets and stay. Whole-row
+    ``distinct`` runs as a hash aggregate (a ``first()`` per position over
+    array or string columns would need a sort-based aggregate), partial
+    before the shuffle, and the rows are spread by hashing near-unique
+    positions, so no key can be hot.
     """
-    return records.dropDuplicates(POSITION)
+    return records.distinct()
 
 
 def duplicate_delivery_report(records: DataFrame, block_size: int = 1 << 16) -> DataFrame:
