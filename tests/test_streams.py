@@ -76,3 +76,22 @@ def test_monitor_stream_keeps_marked_batches(spark, scratch_dir):
     monitor.start_monitor(spark, stream, os.path.join(scratch_dir, "out")).awaitTermination()
     kept = sorted(r["line"] for r in monitor.read_kept(spark, os.path.join(scratch_dir, "out")).collect())
     assert kept == ["EXP-", "EXP-7 boom", "start", "z"]
+
+
+def test_novelty_restart_does_not_recount(spark, scratch_dir):
+    records = _feed(spark)
+    src = os.path.join(scratch_dir, "src")
+    parts = _write_parts(records, src, [(0, 25), (25, 40)])
+    stage = os.path.join(scratch_dir, "stage")
+    os.makedirs(stage)
+    out = os.path.join(scratch_dir, "out")
+    for p in parts:
+        os.rename(p, os.path.join(stage, os.path.basename(p)))
+        stream = feed.read_feed_stream(spark, "app-logs", source="parquet", path=stage + "/*")
+        for q in novelty.start_novelty(spark, stream, out):
+            q.awaitTermination()
+    got = novelty.read_novelty(spark, out)
+    objs = logs.log_objects(records)
+    n_sigs = objs.select("log_level", "multi_thread_id", "stack_trace_01", "stack_trace_02").distinct().count()
+    assert got.agg(F.sum("new_signatures")).first()[0] == n_sigs
+    assert got.agg(F.sum("objects")).first()[0] == objs.count()
