@@ -34,6 +34,12 @@ def exception_class(line: Column) -> Column:
     return strip_ws(F.substring_index(line, ":", 1))
 
 
+def utc_hour(ts: str = "timestamp") -> Column:
+    """Broker time truncated to the UTC hour, as ``TIMESTAMP_NTZ``, whatever
+    the session time zone."""
+    return tf.batch_start(tf.batch_id(ts, 3600), 3600)
+
+
 def scalar(df: DataFrame):
     """The single value of a one-row, one-column aggregate."""
     row = df.first()
@@ -107,7 +113,7 @@ def service_error_rate_hourly(records: DataFrame) -> DataFrame:
     n_err = F.coalesce(F.size(F.filter("objs", lambda o: is_error_level(o["log_level"]))), F.lit(0))
     n_err = F.when(n_err < 0, F.lit(0)).otherwise(n_err)
     out = (rec.groupBy(F.col("key").cast("string").alias("service"),
-                       F.date_trunc("HOUR", "timestamp").alias("hour"))
+                       utc_hour().alias("hour"))
            .agg(F.count("*").alias("records"),
                 F.sum(n_obj).cast("bigint").alias("objects"),
                 F.sum(n_err).cast("bigint").alias("error_objects")))
@@ -131,7 +137,7 @@ def thread_error_hotspots(objects: DataFrame) -> DataFrame:
 def log_level_counts_hourly(objects: DataFrame) -> DataFrame:
     """Per UTC hour of arrival and level exactly as written: objects and those
     with an exception line."""
-    return (objects.groupBy(F.date_trunc("HOUR", "timestamp").alias("hour"), "log_level")
+    return (objects.groupBy(utc_hour().alias("hour"), "log_level")
             .agg(F.count("*").alias("objects"), F.count("stack_trace_01").alias("with_trace")))
 
 
