@@ -9,16 +9,12 @@ producer retries at new offsets count again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faultline.operators import feed_reports as fr
 from faultline.schema import AGGREGATE_INTERVAL_SECONDS, LOG_FIELDS, SIGNATURE
 from faultline.sources import feed, logs
 from faultline.sources.tables import read_table
 
-SIGNATURE_FIELDS = [*LOG_FIELDS]
-
-
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "log_feed")
 

@@ -20,7 +20,6 @@ from faultline.operators import alerts, jobs, scoring, selection
 from faultline.operators.jobs import fit_text_clusters
 from faultline.operators import summary as ops
 from faultline.schema import OUTLIER_CLUSTERS, OUTLIER_RANK
-from faultline.sources import outbox as ob
 from faultline.sources.tables import read_table
 
 

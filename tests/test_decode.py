@@ -1,7 +1,5 @@
 """Decoding feed records into log objects."""
 
-from pyspark.sql import functions as F
-
 from faultline.sources import logs
 from faultline.sources.feed import dedup_positions
 from tests.helpers import feed_rows

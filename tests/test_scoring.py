@@ -4,8 +4,6 @@ brute force."""
 import math
 import random
 
-from pyspark.sql import functions as F
-
 from faultline.operators import features as feat
 from faultline.operators import scoring
 

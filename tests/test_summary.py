@@ -1,6 +1,5 @@
 """Signature summaries, frequent / rare split and the cluster budget."""
 
-import datetime as dt
 import json
 
 from faultline.operators import summary as ops

@@ -1,7 +1,5 @@
 """Display text, analysis text and tokenising."""
 
-from pyspark.sql import functions as F
-
 from faultline.functions.text import analysis_text, display_text, split_dotted, tokenize
 from tests.helpers import frames, summary_rows
 
