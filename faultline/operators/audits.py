@@ -117,3 +117,23 @@ def alert_latency(summary: DataFrame, outbox: DataFrame) -> DataFrame:
     return (listed.join(batches, "batch_id")
             .select("detector", "batch_id", "first_sent_at",
                     seconds_between(F.col("batch_time"), F.col("first_sent_at")).alias("latency_seconds")))
+
+
+def batch_triage_status(summary: DataFrame, outbox: DataFrame, min_count: int = 3) -> DataFrame:
+    """Per stored batch: distinct rows, frequent and rare rows, and for each
+    detector whether an alert consumed it and when the first one was sent."""
+    rows = summary.distinct().groupBy("batch_id").agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("Number") >= min_count).alias("frequent"),
+        F.count_if(F.col("Number") < min_count).alias("rare"))
+    listed = (outbox.where(F.col("batch_ids").isNotNull())
+              .select("detector", "sent_at", F.explode("batch_ids").alias("batch_id"))
+              .where(F.col("batch_id").isNotNull())
+              .groupBy("batch_id").agg(
+                  F.min(F.when(F.col("detector") == "triage", F.col("sent_at"))).alias("triage_first_sent_at"),
+                  F.min(F.when(F.col("detector") == "outliers", F.col("sent_at"))).alias("outliers_first_sent_at")))
+    return (rows.join(listed, "batch_id", "left")
+            .select("batch_id", "rows", "frequent", "rare",
+                    F.col("triage_first_sent_at").isNotNull().alias("triaged"),
+                    F.col("outliers_first_sent_at").isNotNull().alias("outlier_checked"),
+                    "triage_first_sent_at", "outliers_first_sent_at"))

@@ -144,6 +144,12 @@ def alert_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.alert_latency(_summary(spark, tables_dir), _outbox(spark, tables_dir))
 
 
+def batch_triage_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored batch: row counts by class and whether (and when) each
+    detector alerted on it, so the backlog of either detector is visible."""
+    return audits.batch_triage_status(_summary(spark, tables_dir), _outbox(spark, tables_dir))
+
+
 def approx_number_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log level: approximate p50 / p90 / p99 of per-batch failure counts."""
     from faultline.operators.feed_reports import approx_number_quantiles as q
