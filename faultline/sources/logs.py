@@ -111,6 +111,8 @@ def log_objects(
     for c in ("topic", "partition", "offset"):
         if dedup and c not in keep:
             keep.append(c)
+    if dedup:
+        records = spread_for_decoding(records)
     rec = classify(records).select(*keep, object_array(fields, keep_variant, kind_fields).alias("objs"))
     rec = rec.where(F.size("objs") > 0)
     if dedup:
@@ -125,6 +127,24 @@ def log_objects(
     return out.select(*keep, *cols)
 
 
+def spread_for_decoding(records: DataFrame) -> DataFrame:
+    """Make sure JSON decoding runs on at least the cluster's parallelism.
+
+    A scan of few large files can yield fewer tasks than cores. Then the raw
+    records are hash-partitioned by delivery position first; the later
+    de-duplication of whole rows is already satisfied by that partitioning,
+    so this moves the one shuffle ahead of decoding instead of adding one.
+    Wide scans (the normal case on a cluster) are left alone, and decoding
+    happens before the shuffle so it carries only the requested fields.
+    """
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, "topic", "partition", "offset")
+
+
 def parse_log_objects(records: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> DataFrame:
     """Every record decoded into log objects, repeats included: topic,
     partition, offset, position and the declared fields."""
