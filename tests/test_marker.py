@@ -8,6 +8,7 @@ from faultline.schema import FEED_SCHEMA
 
 def test_equals_and_contains_rules(spark):
     t0 = dt.datetime(2026, 11, 2, 0, 0, 0)
+    # Monitor lines made up for the test, with near misses of the marker.
     lines = [("start", 0), ("EXP-", 0), ("EXP-42 boom", 2), ("at a.B.c", 2), ("ok", 4), (" EXP-", 6), ("exp-", 6),
              ("ＥＸＰ-", 8)]
     rows = [(None, l.encode(), "app-monitor", 0, i, t0 + dt.timedelta(seconds=s), 0) for i, (l, s) in enumerate(lines)]

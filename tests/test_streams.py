@@ -13,6 +13,7 @@ from tests.helpers import feed_rows, same_rows
 
 
 def _feed(spark):
+    """Log records made up for the test, one deliberately not JSON."""
     objs = []
     for i in range(40):
         objs.append(json.dumps({"log_level": "ERROR", "multi_thread_id": f"w{i % 3}", "message": f"m{i}",
