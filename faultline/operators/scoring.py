@@ -45,7 +45,7 @@ def nearest_centres(weights: DataFrame, centres: DataFrame, key: str, decimals:
     """(doc, cluster, square_distance, rounded_distance) of each document's
     nearest centre. ``weights`` is (doc, key, weight); ``centres`` is
     (cluster, key, weight)."""
-    centres = centres.where(F.col("weight") != 0).persist()
+    centres = centres.where(F.col("weight") != 0)
     cnorm = centres.groupBy("cluster").agg(
         F.sum(F.col("weight") * F.col("weight")).alias("c_norm2"), F.count("*").alias("c_keys"))
     cnorm_rows = cnorm.collect()  # one small row per centre
@@ -56,7 +56,7 @@ def nearest_centres(weights: DataFrame, centres: DataFrame, key: str, decimals:
         F.sum(F.col("weight") * F.col("weight")).alias("d_norm2"), F.count("*").alias("d_keys"))
     all_docs = weights.select("doc").distinct().join(dnorm, "doc", "left").fillna(0, ["d_norm2", "d_keys"])
 
-    n_centre_rows = centres.count()
+    n_centre_rows = sum(r["c_keys"] for r in cnorm_rows)
     side = centres.withColumnRenamed("weight", "c_w")
     if n_centre_rows <= BROADCAST_CENTRE_ROWS:
         side = F.broadcast(side)
@@ -126,7 +126,10 @@ def score_exact(rows: DataFrame, k: int, decimals: int = 6) -> DataFrame:
     tf = feat.exact_term_frequencies(docs)
     weights = feat.tf_idf(tf, docs, "term").persist()
     centres = centre_vectors(weights, first_by_md5(docs, k), "term")
-    best = nearest_centres(weights, centres, "term", decimals)
+    # One row per distinct text: materialise it and release the cached vectors.
+    best = nearest_centres(weights, centres, "term", decimals).checkpoint(eager=True)
+    docs.unpersist()
+    weights.unpersist()
     return rows.join(best, "doc").withColumnRenamed("square_distance", "raw_distance") \
         .withColumnRenamed("rounded_distance", "square_distance")
 
