@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import minhash, packing, records
+from faultline.llm import chat, minhash, packing, records, rules
 from faultline.session import run_dir
 from faultline.sources.tables import read_table
 
@@ -36,3 +36,17 @@ def token_record_files(spark: SparkSession, tables: str) -> DataFrame:
     index = records.write_records(
         read_table(spark, tables, "documents"), run_dir(spark, "token_records"), tokenizer_path(), end_id=2)
     return records.record_checksums(index).select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """What the quality rules measure in each document and whether it stays."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return rules.ledger(docs).select(
+        "doc_id", *rules.MEASURES, "failures", (~rules.passes(rules.BASE)).alias("base_failed"),
+        rules.passes(rules.STANDARD).alias("kept"))
+
+
+def training_conversations(spark: SparkSession, tables: str) -> DataFrame:
+    """Logged conversations without their snapshots, rendered as text."""
+    turns = read_table(spark, tables, "conversations")
+    return chat.render(turns, chat.maximal_conversations(turns))
