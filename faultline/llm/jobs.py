@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import chat, minhash, packing, records, rules
+from faultline.llm import chat, minhash, packing, records, rules, toxicity
 from faultline.session import run_dir
 from faultline.sources.tables import read_table
 
@@ -50,3 +50,11 @@ def training_conversations(spark: SparkSession, tables: str) -> DataFrame:
     """Logged conversations without their snapshots, rendered as text."""
     turns = read_table(spark, tables, "conversations")
     return chat.render(turns, chat.maximal_conversations(turns))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is toxic, with those kept from training marked."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    weights = toxicity.train(docs, read_table(spark, tables, "labels"))
+    return toxicity.score(docs, weights).select(
+        "doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
