@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import chat, minhash, packing, records, rules, toxicity
+from faultline.llm import chat, minhash, packing, pages, records, rules, toxicity
 from faultline.session import run_dir
 from faultline.sources.tables import read_table
 
@@ -58,3 +58,8 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     weights = toxicity.train(docs, read_table(spark, tables, "labels"))
     return toxicity.score(docs, weights).select(
         "doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The article on each web page."""
+    return pages.extract_main_text(read_table(spark, tables, "pages"))
