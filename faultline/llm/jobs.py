@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import chat, minhash, packing, pages, records, rules, toxicity
+from faultline.llm import bpe, chat, minhash, packing, pages, records, rules, toxicity, vectors
 from faultline.session import run_dir
 from faultline.sources.tables import read_table
 
@@ -63,3 +63,14 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The article on each web page."""
     return pages.extract_main_text(read_table(spark, tables, "pages"))
+
+
+def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Checksums of the token ids of each document and of the text they decode to."""
+    return bpe.round_trip(read_table(spark, tables, "documents"), tokenizer_path())
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Vectors with the group of near copies that each belongs to: those with a
+    cosine of at least 0.95 are linked."""
+    return vectors.near_duplicate_vectors(read_table(spark, tables, "embeddings"), cosine=0.95)
