@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import bpe, chat, minhash, packing, pages, records, rules, toxicity, vectors
+from faultline.llm import bpe, chat, minhash, packing, pages, privacy, records, rules, toxicity, vectors
 from faultline.session import run_dir
 from faultline.sources.tables import read_table
 
@@ -74,3 +74,12 @@ def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Vectors with the group of near copies that each belongs to: those with a
     cosine of at least 0.95 are linked."""
     return vectors.near_duplicate_vectors(read_table(spark, tables, "embeddings"), cosine=0.95)
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document holds addresses, card and phone numbers."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    found = privacy.find_spans(docs, privacy.train(docs))
+    count = lambda k: F.size(F.filter("base_spans", lambda s: s["kind"] == k)).cast("long")
+    return found.select("doc_id", *(count(k).alias(f"n_{name}") for k, name in enumerate(privacy.KINDS)),
+                        F.sha2(privacy.listed("base_spans"), 256).alias("base_sha256"), privacy.listed("spans").alias("spans"))
