@@ -10,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PREAMBLE = ("Failure digest.\r"
-            "Application failures were detected.\r"
-            "Please check the following {n} messages and stack traces.")
+PREAMBLE = "faultline triage\rThis alert has {n} items.\rFrequent failures by batch, then one typical rare failure of each kind."
 
 
 def preamble(n) -> "F.Column":

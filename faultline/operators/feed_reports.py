@@ -70,7 +70,7 @@ def top_signatures(objects: DataFrame, n: int = 20) -> DataFrame:
     global window over the whole long tail. Ranks are then read from the
     counts of the at most n distinct Number values above the cut.
     """
-    sig = summarize(objects, records=True).where(F.col("Number") > 0)
+    sig = summarize(objects, records=True).where(F.col("Number") > 0).drop("message")
     sig = sig.persist()
     top = sig.orderBy(F.desc("Number")).limit(n)
     cut = scalar(top.agg(F.min("Number")))
@@ -200,15 +200,19 @@ def log_validation_report(records: DataFrame) -> DataFrame:
         n = F.size(F.filter("objs", pred))
         return F.when(n < 0, F.lit(0)).otherwise(n)
 
+    def number(key: Column) -> Column:
+        n = F.regexp_extract(key, "([0-9]+)$", 1)
+        return F.coalesce(n.try_cast("int"), F.lit(2**31 - 1))  # too long for an int: beyond any frame
+
     def frame_numbers(o: Column) -> Column:
         keys = F.map_keys(o["obj"].cast("map<string,variant>"))
         frames = F.filter(keys, lambda k: k.rlike("^stack_trace_[0-9]+$"))
-        return F.transform(frames, lambda k: F.regexp_extract(k, "([0-9]+)$", 1).cast("int"))
+        return F.transform(frames, lambda k: number(k))
 
     def later_frame_set(o: Column) -> Column:
         m = o["obj"].cast("map<string,variant>")
         keys = F.filter(F.map_keys(m), lambda k: k.rlike("^stack_trace_[0-9]+$")
-                        & (F.regexp_extract(k, "([0-9]+)$", 1).cast("int") > 1))
+                        & (number(k) > 1))
         return F.exists(keys, lambda k: ~F.is_variant_null(m[k]))
 
     def level(o: Column) -> Column:
@@ -247,15 +251,19 @@ def approx_distinct_signatures_daily(objects: DataFrame, rsd: float = 0.01) -> D
 
 
 def heavy_signatures(objects: DataFrame, share: float = 0.01) -> DataFrame:
-    """Signatures holding at least ``share`` of all objects, with their counts.
+    """Signatures holding about ``share`` of all objects, with estimated counts.
 
-    Counting is one partially-aggregated pass keyed on the signature, so a
-    hot signature is combined map-side; the total is a scalar of the same
-    aggregate.
+    One pass with a frequent-items sketch of bounded size. Every signature of
+    at least ``share`` appears and none of less than half of it: the cut lies
+    between, farther from both than the sketch errs.
     """
-    counts = objects.groupBy(*SIGNATURE).agg(F.count("*").alias("est_objects")).persist()
-    total = scalar(counts.agg(F.sum("est_objects"))) or 0
-    return counts.where(F.col("est_objects") >= F.lit(share * total))
+    most = int(2 / share)  # no more signatures can hold half of the share
+    signature = F.to_json(F.struct(*SIGNATURE), {"ignoreNullFields": "false"})
+    top = objects.select(signature.alias("s")).agg(
+        F.expr(f"approx_top_k(s, {most}, {100 * most})").alias("top"), F.count("*").alias("n"))
+    rows = top.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= 0.75 * share * F.col("n"))
+    fields = F.from_json("t.item", ", ".join(f"`{c}` string" for c in SIGNATURE))
+    return rows.select(fields.alias("f"), F.col("t.count").alias("est_objects")).select("f.*", "est_objects")
 
 
 def approx_number_quantiles(summary: DataFrame, accuracy: int = 10000) -> DataFrame:

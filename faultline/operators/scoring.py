@@ -21,9 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest centre table (rows of cluster, key, weight) broadcast to the join.
-BROADCAST_CENTRE_ROWS = 2_000_000
-
 
 def centre_vectors(weights: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
     """Centres taken from documents: (cluster, key, weight) for each chosen
@@ -41,25 +38,26 @@ def first_by_md5(docs: DataFrame, k: int) -> DataFrame:
     return top.select("doc", (F.row_number().over(Window.orderBy("doc")) - 1).cast("int").alias("cluster"))
 
 
-def nearest_centres(weights: DataFrame, centres: DataFrame, key: str, decimals: int = 6) -> DataFrame:
+def nearest_centres(weights: DataFrame, centres: DataFrame, key: str, decimals: int = 6,
+                    docs: DataFrame | None = None, clusters: DataFrame | None = None) -> DataFrame:
     """(doc, cluster, square_distance, rounded_distance) of each document's
     nearest centre. ``weights`` is (doc, key, weight); ``centres`` is
-    (cluster, key, weight)."""
+    (cluster, key, weight). ``docs`` and ``clusters`` name all documents and
+    centres, including those without any term, which lie at the origin."""
     centres = centres.where(F.col("weight") != 0)
     cnorm = centres.groupBy("cluster").agg(
         F.sum(F.col("weight") * F.col("weight")).alias("c_norm2"), F.count("*").alias("c_keys"))
+    if clusters is not None:
+        cnorm = clusters.select("cluster").distinct().join(cnorm, "cluster", "left").fillna(0, ["c_norm2", "c_keys"])
     cnorm_rows = cnorm.collect()  # one small row per centre
     cnorm = cnorm.sparkSession.createDataFrame(cnorm_rows, "cluster int, c_norm2 double, c_keys bigint") \
         if cnorm_rows else cnorm
     dweights = weights.where(F.col("weight") != 0)
     dnorm = dweights.groupBy("doc").agg(
         F.sum(F.col("weight") * F.col("weight")).alias("d_norm2"), F.count("*").alias("d_keys"))
-    all_docs = weights.select("doc").distinct().join(dnorm, "doc", "left").fillna(0, ["d_norm2", "d_keys"])
+    all_docs = (weights if docs is None else docs).select("doc").distinct().join(dnorm, "doc", "left").fillna(0, ["d_norm2", "d_keys"])
 
-    n_centre_rows = sum(r["c_keys"] for r in cnorm_rows)
     side = centres.withColumnRenamed("weight", "c_w")
-    if n_centre_rows <= BROADCAST_CENTRE_ROWS:
-        side = F.broadcast(side)
     pairs = (dweights.select("doc", key, F.col("weight").alias("d_w")).join(side, key)
              .groupBy("doc", "cluster")
              .agg(F.sum((F.col("d_w") - F.col("c_w")) ** 2).alias("shared_sq"),
@@ -74,13 +72,17 @@ def nearest_centres(weights: DataFrame, centres: DataFrame, key: str, decimals:
     shared = pairs.select("doc", "cluster", (F.col("shared_sq") + d_only + c_only).alias("dist"))
 
     if not cnorm_rows:
-        raise ValueError("no non-empty centres to assign to")
+        raise ValueError("no centres to assign to")
     # Centres sharing no key with a document are at |d|^2 + |c|^2, so only
     # those within one rounding unit of the smallest |c|^2 can be nearest (or
     # tie after rounding, where the lower cluster wins). There are few.
     unit = 10.0 ** (-decimals)
     floor_norm = min(r["c_norm2"] for r in cnorm_rows)
-    lone_centres = sorted((r["cluster"], r["c_norm2"]) for r in cnorm_rows if r["c_norm2"] <= floor_norm + unit)
+    lowest: dict[float, int] = {}  # of centres of equal norm, the lowest cluster wins
+    for r in cnorm_rows:
+        if r["c_norm2"] <= floor_norm + unit:
+            lowest[r["c_norm2"]] = min(r["cluster"], lowest.get(r["c_norm2"], r["cluster"]))
+    lone_centres = sorted((c, n) for n, c in lowest.items())
     lone = (all_docs.select("doc", "d_norm2", F.explode(F.array(*[
         F.struct(F.lit(c).cast("int").alias("cluster"), F.lit(n).alias("c_norm2")) for c, n in lone_centres])).alias("c"))
         .select("doc", F.col("c.cluster").alias("cluster"), (F.col("d_norm2") + F.col("c.c_norm2")).alias("dist")))
@@ -125,9 +127,10 @@ def score_exact(rows: DataFrame, k: int, decimals: int = 6) -> DataFrame:
     docs = feat.documents(rows).persist()
     tf = feat.exact_term_frequencies(docs)
     weights = feat.tf_idf(tf, docs, "term").persist()
-    centres = centre_vectors(weights, first_by_md5(docs, k), "term")
+    chosen = first_by_md5(docs, k)
+    centres = centre_vectors(weights, chosen, "term")
     # One row per distinct text: materialise it and release the cached vectors.
-    best = nearest_centres(weights, centres, "term", decimals).checkpoint(eager=True)
+    best = nearest_centres(weights, centres, "term", decimals, docs, chosen).checkpoint(eager=True)
     docs.unpersist()
     weights.unpersist()
     return rows.join(best, "doc").withColumnRenamed("square_distance", "raw_distance") \

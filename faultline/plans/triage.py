@@ -195,7 +195,7 @@ def fitted_outlier_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows (repeats counted, ties kept)."""
     docs, fit = _outlier_fit(spark, tables_dir)
     per_text = _per_text(docs, fit).persist()
-    rows = per_text.select("square_distance", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
+    rows = per_text.select("square_distance", F.explode(F.array_repeat(F.lit(1), F.least("copies", F.lit(OUTLIER_RANK)).cast("int"))))
     t = selection.threshold_value(rows, OUTLIER_RANK)
     return per_text.select("analysis_text", "copies", "cluster", "square_distance",
                            (F.col("square_distance") >= F.lit(t)).alias("is_outlier"))

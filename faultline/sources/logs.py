@@ -43,7 +43,9 @@ def classify(records: DataFrame) -> DataFrame:
     scalar).
     """
     text = F.col("value").cast("string")
-    parsed = F.try_parse_json(text)
+    # Inside brackets, text after the first value is an error or another element.
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).cast("array<variant>")
+    parsed = F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
     lead = F.regexp_extract(text, f"^{WHITESPACE_CLASS}*(.)", 1)
     kind = (
         F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
@@ -153,8 +155,11 @@ def parse_log_objects(records: DataFrame, fields: Sequence[str] = LOG_FIELDS) ->
 
 def corrupt_records(records: DataFrame) -> DataFrame:
     """Records whose payload is neither empty, blank, a JSON object nor a JSON
-    array: kept apart from summaries with their position, never dropped."""
-    return (classify(records).where(F.col("kind") == CORRUPT)
+    array that holds one: kept apart from summaries with their position, never
+    dropped."""
+    objectless = F.expr("kind = 'array' AND NOT exists(CASE WHEN kind = 'array' THEN CAST(parsed AS array<variant>) END, "
+                        "e -> schema_of_variant(e) LIKE 'OBJECT%')")
+    return (classify(records).where((F.col("kind") == CORRUPT) | objectless)
             .select("topic", "partition", "offset", "timestamp", F.col("text").alias("corrupt_record")))
 
 

@@ -3,7 +3,8 @@
 Unlike the broker-time batches of the aggregation job, these windows use the
 log object's own event time. Records arriving later than the watermark delay
 are dropped by the streaming aggregation, and each window is emitted once,
-when the watermark passes its end.
+when the watermark passes its end. A delivery that is replayed within that
+delay counts once.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ def event_time_counts(records_stream: DataFrame, window: str = "10 minutes", del
                             kind_fields=[("event_ts", "timestamp")])
     objs = with_event_time(objs).where(F.col("event_time").isNotNull())
     return (objs.withWatermark("event_time", delay)
+            .dropDuplicatesWithinWatermark(["topic", "partition", "offset", "position"])
             .groupBy(F.window("event_time", window).alias("w"), *SIGNATURE)
             .agg(F.count("*").alias("objects"), F.count("stack_trace_01").alias("Number"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),

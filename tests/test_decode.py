@@ -53,3 +53,17 @@ def test_replayed_positions_count_once(spark):
 def test_missing_field_in_every_record_is_null(spark):
     objs = logs.log_objects(feed_rows(spark, ['{"log_level": "ERROR"}']))
     assert objs.first()["stack_trace_13"] is None
+
+
+def test_incomplete_objects_are_quarantined(spark):
+    """Records made up for the test: text after an object, two objects, and an
+    array without objects."""
+    from faultline.sources import logs
+
+    texts = ['{"log_level":"ERROR"}', '{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "[1,2]", '[{"a":1},2]', "[]"]
+    records = spark.createDataFrame([(bytearray(t.encode()), "t", 0, i) for i, t in enumerate(texts)],
+                                    "value binary, topic string, partition int, offset long")
+    records = records.selectExpr("*", "timestamp'2026-11-02' AS timestamp")
+    parsed = {r["offset"] for r in logs.parse_log_objects(records).collect()}
+    assert parsed == {0, 5}
+    assert {r["offset"] for r in logs.corrupt_records(records).collect()} == {1, 2, 3, 4, 6}

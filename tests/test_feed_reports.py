@@ -53,3 +53,21 @@ def test_event_time_forms(spark):
 def test_error_levels_ignore_case_and_spaces(spark):
     df = spark.createDataFrame([(" error ",), ("Fatal",), ("ERRORS",), (None,)], "log_level string")
     assert [r[0] for r in df.select(fr.is_error_level(F.col("log_level"))).collect()] == [True, True, False, None]
+
+
+def test_heavy_signatures_keep_the_allowed_error(spark, data_dir):
+    """Every signature above 1% appears, none below 0.5%, within 0.5% of all objects."""
+    from pyspark.sql import functions as F
+
+    from faultline.plans import feed
+    from faultline.schema import SIGNATURE
+    from faultline.sources import logs
+    from faultline.sources.tables import read_table
+
+    tables = str(data_dir / "sf0.001")
+    objects = logs.log_objects(read_table(spark, tables, "log_feed"), SIGNATURE)
+    exact = {tuple(r)[:-1]: r["n"] for r in objects.groupBy(*SIGNATURE).agg(F.count("*").alias("n")).collect()}
+    total = sum(exact.values())
+    found = {tuple(r)[:-1]: r["est_objects"] for r in feed.approx_top_signatures(spark, tables).collect()}
+    assert {s for s, n in exact.items() if n >= 0.01 * total} <= found.keys()
+    assert all(exact[s] >= 0.005 * total and abs(exact[s] - n) <= 0.005 * total for s, n in found.items())

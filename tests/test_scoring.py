@@ -60,3 +60,12 @@ def test_equal_norm_centres_tie_to_lower_cluster(spark):
     chosen = spark.createDataFrame([(doc_of["r s"], 0), (doc_of["p q"], 1)], "doc string, cluster int")
     best = {r["doc"]: r["cluster"] for r in scoring.nearest_centres(w, scoring.centre_vectors(w, chosen, "term"), "term").collect()}
     assert best[doc_of["t u v w"]] == 0
+
+
+def test_texts_without_terms_keep_their_rows(spark):
+    """A blank text lies at the origin; it is scored and may be a centre."""
+    from faultline.operators import scoring
+
+    rows = spark.createDataFrame([("disk full",), ("disk slow",), ("   ",), ("net down",), ("disk full",)], "analysis_text string")
+    for k in (1, 2, 4):
+        assert scoring.score_exact(rows, k).count() == 5
