@@ -102,6 +102,14 @@ def passes(policy: Policy) -> Column:
     return F.col("failures").bitwiseAND(F.lit(policy.mask)) == 0
 
 
+def passing(docs: DataFrame, policy: Policy, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that pass ``policy``, with their own columns only."""
+    rows = docs.select(F.struct("*").alias("_row"), F.col(text_col).alias("text"))
+    # Spark would otherwise work all measurements into the filter, again for each use.
+    entries = ledger(rows).withColumn("_at", F.monotonically_increasing_id())
+    return entries.where(passes(policy) & (F.col("_at") >= 0)).select("_row.*")
+
+
 def ablation(entries: DataFrame, policy: Policy) -> DataFrame:
     """What each rule of ``policy`` does: rule, failed (documents that fail it)
     and only (documents that would pass without it).
