@@ -28,8 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Without the documents that fail a rule of the standard policy."""
-    rows = docs.select(F.struct("*").alias("_row"), "text")
-    return rules.ledger(rows).where(rules.passes(rules.STANDARD)).select("_row.*")
+    return rules.passing(docs, rules.STANDARD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
