@@ -9,8 +9,9 @@ group is not itself taken for an insult.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -49,10 +50,14 @@ def swapped(found: set[str]) -> set[str] | None:
     return out | features(" ".join(_SWAPS[t][0] for t in terms))
 
 
-def _matrix(rows: list[set[str]], index: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+def _matrix(rows: Iterable[set[str]], index: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers of all rows and the row of each."""
-    found = [[index[f] for f in row if f in index] for row in rows]
-    return np.array([i for row in found for i in row], dtype=np.int64), np.repeat(np.arange(len(rows)), [len(r) for r in found])
+    found, sizes = array("i"), []
+    for row in rows:
+        known = sorted(index[f] for f in row & index.keys())
+        found.extend(known)
+        sizes.append(len(known))
+    return np.array(found, dtype=np.int64), np.repeat(np.arange(len(sizes)), sizes)
 
 
 def fit(texts: list[str], toxic: list[int], penalty: float = 10.0, ridge: float = 3e-4, steps: int = 150) -> dict[str, float]:
@@ -63,19 +68,20 @@ def fit(texts: list[str], toxic: list[int], penalty: float = 10.0, ridge: float
     weights. Features count from three texts on, and only if they are at least
     twice as common in one class. Labels of one class only give an intercept.
     """
-    rows, y = [features(t) for t in texts], np.array(toxic, dtype=float)
+    y = np.array(toxic, dtype=float)
     if not len(y) or y.min() == y.max():
         return {"": -10.0 if not len(y) or y[0] == 0 else 10.0}
     bad, good = Counter(), Counter()
-    for row, label in zip(rows, toxic, strict=True):
-        (bad if label else good).update(row)
+    for text, label in zip(texts, toxic, strict=True):  # features are found anew when needed: all at once, they outgrow the texts
+        (bad if label else good).update(features(text))
     n_bad, n_good = y.sum(), len(y) - y.sum()
     telling = {f for f in bad.keys() | good.keys() if bad[f] + good[f] >= 3
                and abs(np.log((bad[f] + 0.5) / n_bad) - np.log((good[f] + 0.5) / n_good)) > np.log(2)}
     names = sorted(telling | (_SWAPS.keys() & (bad.keys() | good.keys())))
     index = {f: k for k, f in enumerate(names)}
-    at, row_of = _matrix(rows, index)
-    pairs = [(r, s) for r in rows if (s := swapped(r))]
+    del bad, good, telling
+    at, row_of = _matrix(map(features, texts), index)
+    pairs = [(r, s) for t in texts if not _SWAPS.keys().isdisjoint(_WORD.findall(t.lower())) and (s := swapped(r := features(t)))]
     (at_a, row_a), (at_b, row_b) = _matrix([r for r, _ in pairs], index), _matrix([s for _, s in pairs], index)
     w, b, n, m = np.zeros(len(names)), 0.0, len(y), max(1, len(pairs))
     share = np.where(y > 0, 0.5 / n_bad, 0.5 / n_good)
