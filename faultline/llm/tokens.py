@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 #: How byte-level vocabularies cut a text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Stretches kept at most.
-KEPT_STRETCHES = 400_000
+KEPT_STRETCHES = 250_000
 
 
 def byte_letters() -> list[str]:
