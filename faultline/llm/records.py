@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultline.llm.tokens import text_encoder
+from faultline.session import write_parallelism
 
 MAGIC = b"TOKS"
 INDEX_SCHEMA = "id long, file string, part int, position long, n_tokens long"
@@ -151,7 +152,8 @@ def read_records(index: DataFrame) -> DataFrame:
     files = index.groupBy("file", "part").agg(F.sum("n_tokens").alias("n"))
     # one row for each file
     files = files.withColumn("start", F.sum("n").over(Window.orderBy("part")) - F.col("n")).select("file", "start")
-    return files.repartition("file").mapInArrow(
+    # a fixed number of tasks: the names are small, what they stand for is not
+    return files.repartition(write_parallelism(index.sparkSession), "file").mapInArrow(
         read, "file string, position long, start long, n_tokens long, ids binary")
 
 
@@ -165,5 +167,5 @@ def record_checksums(index: DataFrame) -> DataFrame:
     """For each document of ``index``, as its files hold it: id, start,
     n_tokens and ids_crc32."""
     found = read_records(index).select("file", "position", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
-    return index.select("id", "file", "position").join(found, ["file", "position"]).select(
+    return index.select("id", "file", "position").join(found.hint("merge"), ["file", "position"]).select(
         "id", "start", "n_tokens", "ids_crc32")
