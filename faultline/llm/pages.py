@@ -279,7 +279,7 @@ def _merged(group: pd.DataFrame) -> pd.DataFrame:
     wrapper = Node.unpack(json.loads(trees[0]))
     for tree in trees[1:]:
         wrapper = _pruned(merge(wrapper, Node.unpack(json.loads(tree))))
-    return pd.DataFrame({"host": group["host"][:1], "wrapper": [json.dumps(wrapper.pack())]})
+    return pd.DataFrame({"host": [group["host"].iloc[0]], "wrapper": [json.dumps(wrapper.pack())]})
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
