@@ -14,7 +14,6 @@ import re
 import zlib
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -264,22 +263,24 @@ def main_text(page: str | None, wrapper: Node | None = None) -> str:
     return "\n".join(text for _, text, _ in chosen)
 
 
-def _wrappers(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One partial wrapper for each host in the task."""
     found: dict[str, Node] = {}
-    for frame in frames:
-        for host, page in zip(frame["host"], frame["html"], strict=True):
-            tree = page_tree(page)
+    for batch in batches:
+        for host, page in zip(batch.column("host"), batch.column("html"), strict=True):
+            host, tree = host.as_py(), page_tree(page.as_py())
             found[host] = _pruned(merge(found[host], tree)) if host in found else tree
-    yield pd.DataFrame({"host": list(found), "wrapper": [json.dumps(w.pack()) for w in found.values()]})
+    trees = [json.dumps(w.pack()) for w in found.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(trees, pa.string())], names=["host", "wrapper"])
 
 
-def _merged(group: pd.DataFrame) -> pd.DataFrame:
-    trees = sorted(group["wrapper"])
+def _merged(group: pa.Table) -> pa.Table:
+    """The partial wrappers of a host as one."""
+    trees = sorted(group.column("wrapper").to_pylist())
     wrapper = Node.unpack(json.loads(trees[0]))
     for tree in trees[1:]:
         wrapper = _pruned(merge(wrapper, Node.unpack(json.loads(tree))))
-    return pd.DataFrame({"host": [group["host"].iloc[0]], "wrapper": [json.dumps(wrapper.pack())]})
+    return pa.table({"host": pa.array([group.column("host")[0].as_py()], pa.string()), "wrapper": pa.array([json.dumps(wrapper.pack())], pa.string())})
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -296,10 +297,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     own = pages.select("page_id", "url", "html", host.alias("host"))
     schema = "host string, wrapper string"
-    partial = own.where("html IS NOT NULL").select("host", "html").mapInPandas(_wrappers, schema)
-    partial = partial.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(32)).alias("part")).applyInPandas(_merged, schema)
-    stored = f"{run_dir(pages.sparkSession, 'page_wrappers')}"
-    partial.groupBy("host").applyInPandas(_merged, schema).write.parquet(stored)
+    partial = own.where("html IS NOT NULL").select("host", "html").mapInArrow(_wrappers, schema)
+    partial = partial.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(32)).alias("part")).applyInArrow(_merged, schema)
+    stored = run_dir(pages.sparkSession, "page_wrappers")
+    partial.groupBy("host").applyInArrow(_merged, schema).write.parquet(stored)
     wrappers = pages.sparkSession.read.schema(schema).parquet(stored)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
