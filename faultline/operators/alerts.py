@@ -19,23 +19,40 @@ def preamble(n) -> "F.Column":
     return F.concat(F.lit(head), F.col(n).cast("string") if isinstance(n, str) else n.cast("string"), F.lit(tail))
 
 
-def alert_items(frequent: DataFrame, representatives: DataFrame | None) -> DataFrame:
-    """Frequent rows ordered by batch then text, followed by representatives
-    in cluster order, numbered from 1: (item_no, section, text).
+#: What orders the items of an alert: section, batch or cluster, then text.
+ITEM_ORDER = ("part", "place", "text")
+
+
+def ordered_items(frequent: DataFrame, representatives: DataFrame | None) -> DataFrame:
+    """Frequent rows and then representatives with the columns that order them.
 
     ``frequent`` has batch_id and display_text; ``representatives`` has
     cluster and display_text. Nothing is de-duplicated across the sections.
     """
-    f = frequent.select(F.lit(0).alias("s"), F.col("batch_id").cast("bigint").alias("o"),
-                        F.col("display_text").alias("text"), F.lit("frequent").alias("section"))
-    items = f
+    def section(rows: DataFrame, part: int, place: str, name: str) -> DataFrame:
+        return rows.select(F.lit(part).alias("part"), F.col(place).cast("bigint").alias("place"),
+                           F.col("display_text").alias("text"), F.lit(name).alias("section"))
+
+    items = section(frequent, 0, "batch_id", "frequent")
     if representatives is not None:
-        r = representatives.select(F.lit(1).alias("s"), F.col("cluster").cast("bigint").alias("o"),
-                                   F.col("display_text").alias("text"), F.lit("representative").alias("section"))
-        items = f.unionByName(r)
-    # The item list of one alert: numbering it is one ordered pass.
-    w = Window.orderBy("s", "o", "text")
-    return items.select(F.row_number().over(w).cast("bigint").alias("item_no"), "section", "text")
+        items = items.unionByName(section(representatives, 1, "cluster", "representative"))
+    return items
+
+
+def alert_items(frequent: DataFrame, representatives: DataFrame | None) -> DataFrame:
+    """The items of an alert numbered from 1 without gaps: (item_no, section, text).
+
+    Numbers count within a batch or cluster and go on from the items of all
+    earlier ones, so only one row for each of those is summed up in order.
+    """
+    items = ordered_items(frequent, representatives).checkpoint()
+    group = ["part", "place"]
+    sizes = items.groupBy(*group).agg(F.count("*").alias("n"))
+    earlier = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*group, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy(*group).orderBy("text"))
+    return (items.withColumn("within", within).join(starts, group)
+            .select((F.col("start") + F.col("within")).cast("bigint").alias("item_no"), "section", "text"))
 
 
 def alert_digest(items: DataFrame, text: str = "text", order: tuple[str, ...] = ("item_no",)) -> DataFrame:

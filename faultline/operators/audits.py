@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.time import seconds_between, stamp_to_ntz
+from faultline.operators.feed_reports import strip_ws
 from faultline.schema import DETECTORS, FRAMES
 from faultline.sources.outbox import CONTENT
 
@@ -137,3 +138,25 @@ def batch_triage_status(summary: DataFrame, outbox: DataFrame, min_count: int =
                     F.col("triage_first_sent_at").isNotNull().alias("triaged"),
                     F.col("outliers_first_sent_at").isNotNull().alias("outlier_checked"),
                     "triage_first_sent_at", "outliers_first_sent_at"))
+
+
+def alert_recipient_fanout(outbox: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per digest (detector, body, set of batches): the recipients it reached,
+    the active ones of that time that it missed, and those switched off.
+
+    A recipient is ``protocol:endpoint`` with the endpoint trimmed and in lower
+    case. The targets of a detector are a short configured list.
+    """
+    recipient = F.concat("protocol", F.lit(":"), F.lower(strip_ws(F.col("endpoint"))))
+    batch_set = F.array_sort(F.array_distinct(F.filter("batch_ids", lambda b: b.isNotNull())))
+    digests = outbox.groupBy("detector", "message", batch_set.alias("batch_ids")).agg(
+        F.min("alert_id").alias("first_alert_id"), F.min("sent_at").alias("first_sent_at"),
+        F.count("*").alias("deliveries"), F.array_sort(F.collect_set(recipient)).alias("reached"))
+    known = (targets.groupBy("detector", recipient.alias("r")).agg(F.min(F.when(F.col("active"), F.col("added_at"))).alias("since"),
+                                                                  F.max(F.coalesce("active", F.lit(False))).alias("active"))
+             .where("r IS NOT NULL").groupBy("detector").agg(F.array_sort(F.collect_list(F.struct("r", "since", "active"))).alias("known")))
+    names = lambda rule: F.coalesce(F.transform(F.filter("known", rule), lambda t: t["r"]), F.array().cast("array<string>"))
+    return digests.join(known, "detector", "left").select(
+        "first_alert_id", "detector", "message", "batch_ids", "first_sent_at", "deliveries", "reached",
+        names(lambda t: (t["since"] <= F.col("first_sent_at")) & ~F.array_contains("reached", t["r"])).alias("missed"),
+        names(lambda t: ~t["active"]).alias("inactive"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.operators import feed_reports as fr
+from faultline.operators import trends
 from faultline.schema import AGGREGATE_INTERVAL_SECONDS, LOG_FIELDS, SIGNATURE
 from faultline.sources import feed, logs
 from faultline.sources.tables import read_table
@@ -152,3 +153,25 @@ def approx_arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_affected_users_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and exception class: estimated distinct users named by failures."""
     return fr.approx_affected_users_daily(_objects(spark, tables_dir, ["message", "stack_trace_01"]))
+
+
+def signature_first_seen_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per signature: first and last batch and the share of batches it is in."""
+    return trends.signature_first_seen(_objects(spark, tables_dir, SIGNATURE))
+
+
+def message_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that differ only in numbers, case or spacing, counted together."""
+    return trends.message_templates(_objects(spark, tables_dir, ["message", "stack_trace_01"],
+                                             keep=("topic", "partition", "offset", "timestamp", "key")))
+
+
+def failure_surge_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which an exception class stands out from the week before."""
+    return trends.failure_surges(_objects(spark, tables_dir, ["stack_trace_01"]), _feed(spark, tables_dir))
+
+
+def marker_failure_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exception classes in batches with and without an experiment marker."""
+    return trends.marker_failure_impact(_objects(spark, tables_dir, ["stack_trace_01"]),
+                                        read_table(spark, tables_dir, "monitor_feed"))

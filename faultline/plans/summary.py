@@ -13,7 +13,7 @@ from faultline.functions.text import analysis_text as analysis_text_col
 from faultline.functions.text import display_text as display_text_col
 from faultline.functions.text import split_dotted as split_dotted_col
 from faultline.functions.text import tokenize
-from faultline.operators import alerts, audits, features, history, summary as ops
+from faultline.operators import alerts, audits, families, features, history, summary as ops
 from faultline.schema import NUM_FEATURES, SUMMARY_STORE_COLUMNS
 from faultline.sources import outbox as ob
 from faultline.sources import stores
@@ -205,3 +205,13 @@ def alert_outbox_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(OUTBOX_SCHEMA).parquet(path).select(
         "detector", "protocol", "endpoint", "n_items", "batch_ids")
 
+
+def alert_recipient_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per alert digest: recipients reached, missed and switched off."""
+    return audits.alert_recipient_fanout(_outbox(spark, tables_dir), read_table(spark, tables_dir, "alert_targets"))
+
+
+def failure_family_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored failures merged over traces that differ by one caller frame, with
+    the batches in which only the whole family is frequent."""
+    return families.failure_families(_summary(spark, tables_dir))

@@ -239,3 +239,32 @@ def outlier_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     to (a copy of) the outbox and returned."""
     path = _working_outbox(spark, tables_dir, "outlier_outbox")
     return jobs.outlier_job(spark, _summary(spark, tables_dir), path, read_table(spark, tables_dir, "alert_targets"))
+
+
+def triage_digest_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The triage alert that the pending batches would give, without storing it."""
+    digest = jobs.triage_digest(_summary(spark, tables_dir), read_table(spark, tables_dir, "alert_outbox"))
+    if digest is None:
+        return _empty(spark, "n_frequent bigint, k bigint, n_items bigint, batch_ids array<bigint>, body string")
+    return digest.select("n_frequent", "k", "n_items", "batch_ids", F.col("message").alias("body"))
+
+
+def saved_model_outlier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New failures far from all groups of those already alerted on: the groups
+    are learnt from the known rows, saved, and read back to score every row."""
+    from faultline.operators import outlier_model
+    from faultline.session import run_dir
+    from faultline.sources.outbox import consumed_batches
+
+    used = consumed_batches(read_table(spark, tables_dir, "alert_outbox"), "outliers").select("batch_id", F.lit(True).alias("known"))
+    rows = (scoring.with_texts(_summary(spark, tables_dir).distinct()).select("batch_id", "analysis_text")
+            .join(used, "batch_id", "left").withColumn("known", F.col("known").isNotNull()).checkpoint())
+    known = rows.where("known")
+    if known.isEmpty():
+        return _empty(spark, "batch_id bigint, known boolean, analysis_text string, cluster int, "
+                             "square_distance double, is_outlier boolean")
+    path = run_dir(spark, "outlier_model")
+    outlier_model.save(known, path, OUTLIER_CLUSTERS, OUTLIER_RANK)
+    scored = outlier_model.score(rows, path)
+    return scored.select("batch_id", "known", "analysis_text", "cluster", "square_distance",
+                         (F.col("far") & ~F.col("known")).alias("is_outlier"))
