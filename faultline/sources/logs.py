@@ -45,7 +45,8 @@ def classify(records: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     # Inside brackets, text after the first value is an error or another element.
     whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).cast("array<variant>")
-    parsed = F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
+    # Named once: the optimizer copies this into every later use of ``parsed``.
+    parsed = F.get(F.get(F.filter(F.array(whole), lambda values: F.size(values) == 1), F.lit(0)), F.lit(0))
     lead = F.regexp_extract(text, f"^{WHITESPACE_CLASS}*(.)", 1)
     kind = (
         F.when(F.col("value").isNull(), F.lit(NULL_VALUE))

@@ -25,10 +25,9 @@ def process_batch(spark: SparkSession, root: str, marker_text: str = MARKER, mat
         try:
             if lines.isEmpty():
                 return
-            span = max(1, 86400 // interval)
-            sb.stage(lines, staging, epoch_id, span)
-            touched = lines.select("batch_id").distinct()
-            batch_lines = dedup_positions(sb.staged(spark, staging, touched, span))
+            hour = max(1, 3600 // interval)
+            sb.stage(lines, staging, epoch_id, hour)
+            batch_lines = dedup_positions(sb.staged(lines, staging, hour))
             out = marker.marked_batches(batch_lines, marker_text, match).persist()
             if not out.isEmpty():
                 sb.overwrite_batches(out.select("batch_id", "topic", "partition", "offset", "line"), kept)

@@ -3,12 +3,13 @@ restart from the checkpoint neither loses nor repeats a batch."""
 
 import json
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from faultline.operators.summary import batch_summary
-from faultline.sources import feed, logs
-from faultline.streaming import aggregate, monitor, novelty
+from faultline.sources import feed, logs, stores
+from faultline.streaming import aggregate, batches, monitor, novelty
 from tests.helpers import feed_rows, same_rows
 
 
@@ -95,4 +96,21 @@ def test_novelty_restart_does_not_recount(spark, scratch_dir):
     objs = logs.log_objects(records)
     n_sigs = objs.select("log_level", "multi_thread_id", "stack_trace_01", "stack_trace_02").distinct().count()
     assert got.agg(F.sum("new_signatures")).first()[0] == n_sigs
-    assert got.agg(F.sum("objects")).first()[0] == objs.count()
+    whole = novelty.objects_stream(records)
+    first = Counter(r[1] for r in whole.groupBy("sig").agg(F.min("batch_id")).collect())
+    per = whole.groupBy("batch_id").agg(F.count("*"), F.count_distinct("sig")).collect()
+    assert {tuple(r) for r in got.collect()} == {(*r, first[r[0]]) for r in per}
+
+
+def test_micro_batch_reads_and_writes_only_its_groups(spark, scratch_dir):
+    rows = spark.range(0, 8 * stores.OFFSET_BLOCK, 4096).select(F.col("id").alias("offset"), F.lit(7).cast("long").alias("batch_id"))
+    old = rows.withColumn("batch_id", F.lit(700).cast("long"))
+    batches.stage(old, scratch_dir, 0, 30)
+    batches.stage(rows, scratch_dir, 1, 30)
+    assert len(os.listdir(os.path.join(scratch_dir, "stage_group=0", "epoch=1"))) > 2  # several writers
+    again = batches.staged(rows, scratch_dir, 30)
+    files = again.inputFiles()
+    assert again.count() == rows.count()
+    plan = again._jdf.queryExecution().executedPlan().toString()
+    filters = [line for line in plan.splitlines() if "PartitionFilters" in line]
+    assert files and any("stage_group" in f.split("PartitionFilters")[1].split("]")[0] and "= 0" in f for f in filters)
