@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.components import as_int64, connected_components
+from faultline.operators.components import as_int64, connected_components
 from faultline.llm.words import mix, shingle_set, word_hashes
 
 #: Places on the ring.

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.components import connected_components, spanning_stars
+from faultline.operators.components import connected_components, spanning_stars
 
 #: Vectors in a shard and in a block of queries at most; shards at least.
 SHARD_ROWS, QUERY_ROWS, LEAST_SHARDS = 100_000, 25_000, 4
