@@ -1,18 +1,20 @@
 """Main text of web pages by wrapper induction.
 
-Pages of a host share a template. Their trees of block elements are aligned by
-simple tree matching and merged into one tree, the wrapper. Text that stays the
-same at a node is template; what varies there is content, unless the node lies
-in a region that is never part of an article, such as a menu.
+Pages of a host share a template. Their block elements are aligned by path, the
+labels from the root down. Text that most pages have at the same path is
+template; what varies there is content, unless the element lies in a region
+that is never part of an article, such as a menu.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
-import json
 import re
-import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Set
+from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,7 +44,7 @@ OUTSIDE = frozenset(
     "outbrain pagination popup promo promoted recommended related replies reply search share sharing sidebar signup skip social "
     "sponsor sponsored subscribe taboola toolbar widget".split())
 HEADS = frozenset("header masthead topbar".split())
-MAX_DEPTH, MAX_NODES, KEPT_TEXTS = 60, 1000, 64
+MAX_DEPTH = 60
 
 _ATTRIBUTE = r"""[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)?+)?+"""
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/=]++|{_ATTRIBUTE})*+)>")
@@ -50,25 +52,30 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""",
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-class Node:
-    """A block element with the places of its kind: siblings of one label are
-    one node."""
+class Element(NamedTuple):
+    """An open block element. Siblings of one label have one path."""
 
-    __slots__ = ("children", "label", "pages", "region", "texts")
+    tag: str
+    path: int
+    region: str
 
-    def __init__(self, label: str, region: str = ""):
-        self.label, self.region, self.pages = label, region, 1
-        self.children: list[Node] = []
-        self.texts: dict[int, int] = {}
 
-    def pack(self) -> list:
-        return [self.label, self.pages, list(self.texts.items()), [c.pack() for c in self.children]]
+class Block(NamedTuple):
+    """A text, where it stands and how many of its characters are in links."""
 
-    @classmethod
-    def unpack(cls, data: list) -> Node:
-        node = cls(data[0])
-        node.pages, node.texts, node.children = data[1], dict(data[2]), [cls.unpack(c) for c in data[3]]
-        return node
+    path: int
+    region: str
+    text: str
+    linked: int
+
+
+def _key(path: int, text: str) -> int:
+    """A number for ``text`` at ``path``, the same in every process."""
+    data = path.to_bytes(8, "big", signed=True) + text.encode("utf-8", "surrogatepass")
+    return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "big", signed=True)
+
+
+_path = lru_cache(10_000)(_key)
 
 
 def _region(parent: str, tag: str, names: list[str]) -> str:
@@ -80,32 +87,32 @@ def _region(parent: str, tag: str, names: list[str]) -> str:
     return "article" if tag == "article" or parent == "article" else "main" if tag == "main" or "main" in names else parent
 
 
-def parse(page: str | None) -> tuple[Node, list[tuple[Node, str, int]]]:
-    """The tree of a page and its blocks of text in order: the node, the text
-    and how many of its characters are in links.
+def parse(page: str | None) -> tuple[set[int], list[Block]]:
+    """The paths of the elements of a page, without skipped regions, and its
+    blocks of text in order.
 
     Markup may be cut off or nested wrongly. Elements deeper than
     ``MAX_DEPTH`` count as part of the one there.
     """
-    root = Node("html")
-    stack, blocks, run, linked, link, at = [("html", root)], [], [], 0, 0, 0
+    root = Element("html", 0, "")
+    stack, paths, blocks, run, linked, link, at = [root], {root.path}, [], [], 0, 0, 0
     page = page or ""
 
     def flush() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(run)).split())
         if text:
-            blocks.append((stack[-1][1], text, linked))
+            blocks.append(Block(stack[-1].path, stack[-1].region, text, linked))
         run.clear()
         linked = 0
 
     def close(tags: set[str], limit: set[str]) -> None:
         for k in range(len(stack) - 1, 0, -1):
-            if stack[k][0] in tags:
+            if stack[k].tag in tags:
                 flush()
                 del stack[k:]
                 return
-            if stack[k][0] in limit:
+            if stack[k].tag in limit:
                 return
 
     while at < len(page):
@@ -147,177 +154,100 @@ def parse(page: str | None) -> tuple[Node, list[tuple[Node, str, int]]]:
                 close(*CLOSES[tag])
             if tag in VOID:
                 continue
-            parent, names = stack[-1][1], [m.strip("\"'") for m in _NAMES.findall(match[3])]
-            label = " ".join([tag, *sorted(names)])[:200]
-            node = next((c for c in parent.children if c.label == label), None)
-            if node is None and len(stack) >= MAX_DEPTH:
-                node = parent
-            elif node is None:
-                node = Node(label, _region(parent.region, tag, [w.lower() for n in names for w in _WORDS.findall(n)]))
-                parent.children.append(node)
-            stack.append((tag, node))
+            parent, names = stack[-1], [m.strip("\"'") for m in _NAMES.findall(match[3])]
+            if len(stack) >= MAX_DEPTH:
+                stack.append(parent._replace(tag=tag))
+                continue
+            region = _region(parent.region, tag, [w.lower() for n in names for w in _WORDS.findall(n)])
+            stack.append(Element(tag, _path(parent.path, " ".join([tag, *sorted(names)])), region))
+            if region != "skip":
+                paths.add(stack[-1].path)
     flush()
-    return root, blocks
-
-
-def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the largest set of node pairs with equal labels
-    that keeps parents and the order of siblings."""
-    if a.label != b.label:
-        return 0, []
-    if [c.label for c in a.children] == [c.label for c in b.children]:
-        found = [match_trees(x, y) for x, y in zip(a.children, b.children, strict=True)]
-        return 1 + sum(s for s, _ in found), [(a, b), *(p for _, pairs in found for p in pairs)]
-    best = [[(0, None)] * (len(b.children) + 1) for _ in range(len(a.children) + 1)]
-    for i, x in enumerate(a.children, 1):
-        for j, y in enumerate(b.children, 1):
-            up = max(best[i - 1][j][0], best[i][j - 1][0])
-            score, pairs = match_trees(x, y)
-            best[i][j] = (best[i - 1][j - 1][0] + score, pairs) if score and best[i - 1][j - 1][0] + score > up else (up, None)
-    i, j, pairs = len(a.children), len(b.children), []
-    while i and j:
-        if best[i][j][1] is not None:
-            pairs, i, j = best[i][j][1] + pairs, i - 1, j - 1
-        elif best[i][j][0] == best[i - 1][j][0]:
-            i -= 1
-        else:
-            j -= 1
-    return 1 + best[-1][-1][0], [(a, b), *pairs]
-
-
-def _add_texts(into: dict[int, int], more: dict[int, int]) -> None:
-    """Add counts and keep the frequent ones: what at least one page in
-    ``KEPT_TEXTS`` holds is never lost."""
-    for key, n in more.items():
-        into[key] = into.get(key, 0) + n
-    if len(into) > KEPT_TEXTS:
-        least = sorted(into.values(), reverse=True)[KEPT_TEXTS]
-        for key in [k for k, n in into.items() if n <= least]:
-            del into[key]
-        for key in into:
-            into[key] -= least
-
-
-def merge(wrapper: Node, other: Node) -> Node:
-    """``wrapper`` with the pages of ``other``, a tree of the same host."""
-    _, pairs = match_trees(wrapper, other)
-    matched = {id(b): a for a, b in pairs}
-    for a, b in pairs:
-        a.pages += b.pages
-        _add_texts(a.texts, b.texts)
-        place = 0
-        for child in b.children:
-            if id(child) in matched:
-                place = a.children.index(matched[id(child)]) + 1
-            else:
-                a.children.insert(place, child)
-                place += 1
-    return wrapper
-
-
-def _pruned(wrapper: Node) -> Node:
-    """Without the rarest nodes if there are more than ``MAX_NODES``."""
-    nodes, todo = [], [wrapper]
-    while todo:
-        nodes.append(todo.pop())
-        todo += nodes[-1].children
-    if len(nodes) > MAX_NODES:
-        least = sorted((n.pages for n in nodes), reverse=True)[MAX_NODES]
-        for node in nodes:
-            node.children = [c for c in node.children if c.pages > least]
-    return wrapper
+    return paths, blocks
 
 
-def _key(text: str) -> int:
-    return zlib.crc32(text.encode("utf-8", "surrogatepass"))
-
-
-def page_tree(page: str | None) -> Node:
-    root, blocks = parse(page)
-    for node, text, _ in blocks:
-        node.texts[_key(text)] = 1
-    return root
-
-
-def main_text(page: str | None, wrapper: Node | None = None) -> str:
+def main_text(page: str | None, template: Set[int] = frozenset()) -> str:
     """The article of a page: its blocks in order, one on each line.
 
     Blocks of the article element count, or else those of the main region, or
-    else all outside skipped regions whose text is mostly not links. Text that
-    at least 70% of the host's pages have at the same node is template, given
-    five pages; where that would be most of the article, the pages are copies
-    of one another and it stays.
+    else all outside skipped regions whose text is mostly not links. Texts of
+    the host's ``template`` are left out; where they would be most of the
+    article, the pages are copies of one another and they stay.
     """
-    root, blocks = parse(page)
+    _, blocks = parse(page)
     for region in ("article", "main", ""):
-        chosen = [b for b in blocks if b[0].region == region and (region or 2 * b[2] <= len(b[1]))]
+        chosen = [b for b in blocks if b.region == region and (region or 2 * b.linked <= len(b.text))]
         if chosen:
             break
-    if wrapper is not None:
-        slot = {id(b): a for a, b in match_trees(wrapper, root)[1]}
-        constant = [(a := slot.get(id(node))) is not None and a.pages >= 5 and 10 * a.texts.get(_key(text), 0) >= 7 * a.pages
-                    for node, text, _ in chosen]
-        size = sum(len(b[1]) for b in chosen)
-        if 2 * sum(len(b[1]) for b, c in zip(chosen, constant, strict=True) if c) < size:
-            chosen = [b for b, c in zip(chosen, constant, strict=True) if not c]
-    return "\n".join(text for _, text, _ in chosen)
-
-
-def _wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One partial wrapper for each host in the task."""
-    found: dict[str, Node] = {}
-    for batch in batches:
-        for host, page in zip(batch.column("host"), batch.column("html"), strict=True):
-            host, tree = host.as_py(), page_tree(page.as_py())
-            found[host] = _pruned(merge(found[host], tree)) if host in found else tree
-    trees = [json.dumps(w.pack()) for w in found.values()]
-    yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(trees, pa.string())], names=["host", "wrapper"])
+    if template:
+        own = [b for b in chosen if _key(b.path, b.text) not in template]
+        if 2 * sum(len(b.text) for b in own) > sum(len(b.text) for b in chosen):
+            chosen = own
+    return "\n".join(b.text for b in chosen)
 
 
-def _merged(group: pa.Table) -> pa.Table:
-    """The partial wrappers of a host as one."""
-    trees = sorted(group.column("wrapper").to_pylist())
-    wrapper = Node.unpack(json.loads(trees[0]))
-    for tree in trees[1:]:
-        wrapper = _pruned(merge(wrapper, Node.unpack(json.loads(tree))))
-    return pa.table({"host": pa.array([group.column("host")[0].as_py()], pa.string()), "wrapper": pa.array([json.dumps(wrapper.pack())], pa.string())})
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many pages of a batch have each path, with a null text, and each
+    text at a path."""
+    for batch in batches:
+        found: Counter[tuple[str, int, int | None]] = Counter()
+        for host, page in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
+            paths, blocks = parse(page.as_py())
+            found.update((host, path, None) for path in paths)
+            found.update({(host, b.path, _key(b.path, b.text)) for b in blocks if b.region != "skip"})
+        hosts, paths, texts = zip(*found, strict=True) if found else ((), (), ())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(hosts, pa.string()), pa.array(paths, pa.int64()), pa.array(texts, pa.int64()), pa.array(found.values(), pa.int64())],
+            names=["host", "path", "text", "pages"])
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """The template of each host from columns host and html: the keys of the
+    texts that at least 70% of its pages with a path have there, given five
+    such pages.
+
+    Every page counts. Of the texts, only those on four pages or more, the
+    fewest that can be template, are compared with the pages of their path.
+    """
+    spark, schema = pages.sparkSession, "host string, path long, text long, pages long"
+    stored = run_dir(spark, "page_counts")
+    pages.mapInArrow(_counts, schema).groupBy("host", "path", "text").agg(F.sum("pages").alias("pages")).where("pages >= 4").write.parquet(stored)
+    counts = spark.read.schema(schema).parquet(stored)
+    paths = counts.where("text IS NULL AND pages >= 5").select("host", "path", F.col("pages").alias("all_pages"))
+    return (counts.where("text IS NOT NULL").join(paths, ["host", "path"]).where("10 * pages >= 7 * all_pages")
+            .groupBy("host").agg(F.collect_list("text").alias("template")))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of every page: page_id, url, text and n_chars.
 
     A null or empty page has an empty text. Pages without a url share one
-    wrapper. Rows that repeat a page are extracted each. Columns other than
+    template. Rows that repeat a page are extracted each. Columns other than
     page_id, url and html are not read.
 
-    Each task merges the pages it holds, so that a host of any size sends one
-    tree from each; these are merged in two steps. Wrappers are stored, and
-    Spark joins them to the pages by broadcast or shuffle as their size allows.
+    Templates are stored, and Spark joins them to the pages by broadcast or
+    shuffle as their size allows.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     own = pages.select("page_id", "url", "html", host.alias("host"))
-    schema = "host string, wrapper string"
-    partial = own.where("html IS NOT NULL").select("host", "html").mapInArrow(_wrappers, schema)
-    partial = partial.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(32)).alias("part")).applyInArrow(_merged, schema)
-    stored = run_dir(pages.sparkSession, "page_wrappers")
-    partial.groupBy("host").applyInArrow(_merged, schema).write.parquet(stored)
-    wrappers = pages.sparkSession.read.schema(schema).parquet(stored)
+    stored = run_dir(pages.sparkSession, "page_templates")
+    host_templates(own.where("html IS NOT NULL").select("host", "html")).write.parquet(stored)
+    templates = pages.sparkSession.read.schema("host string, template array<long>").parquet(stored)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, Node] = {}
+        known: dict[str, frozenset[int]] = {}
         for batch in batches:
             texts = []
-            for page, tree in zip(batch.column("html"), batch.column("wrapper"), strict=True):
-                tree = tree.as_py()
-                if tree and tree not in known:
+            for name, page, template in zip(batch.column("host").to_pylist(), batch.column("html"), batch.column("template"), strict=True):
+                if name not in known:
                     if len(known) >= 1000:
                         known.clear()
-                    known[tree] = Node.unpack(json.loads(tree))
-                texts.append(main_text(page.as_py(), known.get(tree)))
+                    known[name] = frozenset(template.as_py() or ())
+                texts.append(main_text(page.as_py(), known[name]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 names=["page_id", "url", "text", "n_chars"])
 
     kind = dict(pages.dtypes)
-    return own.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper").mapInArrow(
+    return own.join(templates, "host", "left").select("page_id", "url", "html", "host", "template").mapInArrow(
         extract, f"page_id {kind['page_id']}, url {kind['url']}, text string, n_chars long")

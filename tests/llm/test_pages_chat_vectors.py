@@ -15,6 +15,13 @@ def test_wrapper_separates_template_from_content(spark):
     assert (found[90], found[91], found[92], found[93]) == ("", "", "a < b\ncut", "deep")
 
 
+def test_notice_beside_many_paragraphs(spark):
+    """Pages made up for the test: a notice among 80 paragraphs that no other page has."""
+    rows = [(i, f"https://a.example/{i}", "<p>Read this every day" + "".join(f"<p>Paragraph {k} of page {i}" for k in range(80))) for i in range(40)]
+    found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == 40 and all(r["text"].startswith("Paragraph 0 of") and r["text"].count("\n") == 79 for r in found)
+
+
 def test_snapshots_collapse(spark):
     """Chat turns made up for the test."""
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "hello"), (3, 0, "user", "hi"), (3, 1, "assistant", "hello"),
