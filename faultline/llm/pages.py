@@ -49,6 +49,7 @@ MAX_DEPTH = 60
 _ATTRIBUTE = r"""[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)?+)?+"""
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/=]++|{_ATTRIBUTE})*+)>")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_CLASS = re.compile(r"""(?<![\w-])class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -78,6 +79,13 @@ def _key(path: int, text: str) -> int:
 _path = lru_cache(10_000)(_key)
 
 
+def _label(tag: str, attributes: str) -> str:
+    """What elements of one role share on all pages: the tag and the classes
+    without digits. Ids and numbered classes often name a single page."""
+    match = _CLASS.search(attributes)
+    return " ".join([tag, *sorted({c for c in match[match.lastindex].split() if not re.search(r"\d", c)})]) if match else tag
+
+
 def _region(parent: str, tag: str, names: list[str]) -> str:
     """``skip`` outside articles, ``article`` or ``main`` inside one, else empty."""
     if parent == "skip" or tag in SKIPPED or OUTSIDE.intersection(names):
@@ -159,7 +167,7 @@ def parse(page: str | None) -> tuple[set[int], list[Block]]:
                 stack.append(parent._replace(tag=tag))
                 continue
             region = _region(parent.region, tag, [w.lower() for n in names for w in _WORDS.findall(n)])
-            stack.append(Element(tag, _path(parent.path, " ".join([tag, *sorted(names)])), region))
+            stack.append(Element(tag, _path(parent.path, _label(tag, match[3])), region))
             if region != "skip":
                 paths.add(stack[-1].path)
     flush()

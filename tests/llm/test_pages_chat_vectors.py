@@ -22,6 +22,15 @@ def test_notice_beside_many_paragraphs(spark):
     assert len(found) == 40 and all(r["text"].startswith("Paragraph 0 of") and r["text"].count("\n") == 79 for r in found)
 
 
+def test_page_numbers_in_names_do_not_hide_the_template(spark):
+    """Pages made up for the test: ids and classes hold the number of the page."""
+    html = ('<body class="page postid-{0}" data-id={0}><div id="post-{0}" class="entry post-{0}"><p>Read this every day<p>The text of page {0} stands here'
+            '</div><div id="comments-{0}"><p>I liked {0}</div>')
+    rows = [(i, f"https://a.example/{i}", html.format(i)) for i in range(20)]
+    found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"The text of page {i} stands here" for i in range(20)}
+
+
 def test_snapshots_collapse(spark):
     """Chat turns made up for the test."""
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "hello"), (3, 0, "user", "hi"), (3, 1, "assistant", "hello"),
