@@ -100,7 +100,7 @@ def parse(page: str | None) -> tuple[set[int], list[Block]]:
     blocks of text in order.
 
     Markup may be cut off or nested wrongly. Elements deeper than
-    ``MAX_DEPTH`` count as part of the one there.
+    ``MAX_DEPTH`` have the path of the one there, but regions of their own.
     """
     root = Element("html", 0, "")
     stack, paths, blocks, run, linked, link, at = [root], {root.path}, [], [], 0, 0, 0
@@ -163,13 +163,11 @@ def parse(page: str | None) -> tuple[set[int], list[Block]]:
             if tag in VOID:
                 continue
             parent, names = stack[-1], [m.strip("\"'") for m in _NAMES.findall(match[3])]
-            if len(stack) >= MAX_DEPTH:
-                stack.append(parent._replace(tag=tag))
-                continue
             region = _region(parent.region, tag, [w.lower() for n in names for w in _WORDS.findall(n)])
-            stack.append(Element(tag, _path(parent.path, _label(tag, match[3])), region))
+            path = _path(parent.path, _label(tag, match[3])) if len(stack) < MAX_DEPTH else parent.path
+            stack.append(Element(tag, path, region))
             if region != "skip":
-                paths.add(stack[-1].path)
+                paths.add(path)
     flush()
     return paths, blocks
 

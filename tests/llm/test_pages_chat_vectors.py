@@ -31,6 +31,12 @@ def test_page_numbers_in_names_do_not_hide_the_template(spark):
     assert {r["page_id"]: r["text"] for r in found} == {i: f"The text of page {i} stands here" for i in range(20)}
 
 
+def test_regions_in_deep_markup():
+    deep = "<div>" * 70
+    assert pages.main_text(deep + "<p>Text</p><nav>Menu</nav>") == "Text"
+    assert pages.main_text(deep + "<p>Outside</p><article><p>Inside</p></article>") == "Inside"
+
+
 def test_snapshots_collapse(spark):
     """Chat turns made up for the test."""
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "hello"), (3, 0, "user", "hi"), (3, 1, "assistant", "hello"),
