@@ -51,11 +51,16 @@ SPAN = "struct<start:int,kind:int,stop:int>"
 @dataclass(frozen=True)
 class Model:
     """Trees as nested tuples (feature, limit, below, above) or a number, with
-    their weights, and the least score that redacts."""
+    their weights, and the least score that redacts for each of ``KINDS``."""
 
     trees: list = field(default_factory=list)
     weights: list[float] = field(default_factory=list)
-    threshold: float = float("inf")
+    thresholds: tuple[float, ...] = (float("inf"),) * len(KINDS)
+
+    @property
+    def threshold(self) -> float:
+        """The least score that redacts anything."""
+        return min(self.thresholds)
 
 
 def _digits(text: Column) -> Column:
@@ -141,15 +146,33 @@ def score(model: Model, x: Column) -> Column:
     return total
 
 
+def _kind(x: Column) -> Column:
+    """The place in ``KINDS`` of a proposal with the features ``x``."""
+    return F.when(x["at"] > 0, 0).when((x["luhn"] > 0) & (x["digits"] >= 14), 2).otherwise(3)
+
+
+def _lowest(counts: list[tuple[float, int, float]], precision: float) -> float:
+    """The lowest threshold with at least ``precision``, from each score with
+    its number of examples and of true ones. Where all are true, none speaks
+    against the trees' own boundary, 0."""
+    threshold, n, good = float("inf"), 0, 0.0
+    for value, more, true in sorted(counts, reverse=True):
+        n, good = n + more, good + true
+        if good >= precision * n:
+            threshold = value - 0.005
+    return min(threshold, 0.0) if n and good == n else threshold
+
+
 def train(docs: DataFrame, text_col: str = "text", precision: float = 0.99) -> Model:
     """Fit the trees on what the exact patterns find in about ``TRAINING_DOCS``
     documents.
 
-    True spans, also without their plus sign, are examples of personal data.
-    The counterexamples are numbers of the same look that cannot be: parts of
-    true spans, and card numbers with a wrong last digit. A fifth of the
-    examples, by hash, sets the lowest threshold with at least ``precision``.
-    Without examples of either kind nothing is proposed.
+    True spans, also in looser writing, are examples of personal data, except
+    ip addresses, which are never proposed. The counterexamples are numbers of the same look that cannot be: parts of
+    true spans, and card numbers with a wrong last digit. Parts that still are
+    a whole phone number or have the sign of an address are left out. A fifth of the
+    examples, by hash, sets for each kind of proposal the lowest threshold with
+    at least ``precision``. Without examples of either label nothing is proposed.
     """
     step = max(1, docs.count() // TRAINING_DOCS)
     texts = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("_text")).where(F.pmod(F.xxhash64("_text"), F.lit(step)) == 0)
@@ -162,12 +185,18 @@ def train(docs: DataFrame, text_col: str = "text", precision: float = 0.99) -> M
     match, n = F.col("match"), F.length("match")
     example = lambda text, label: F.struct(text.alias("match"), F.lit(label).alias("label"))
     wrong = F.concat(F.substring(match, F.lit(1), n - 1), ((F.substring(match, -1, 1).try_cast("int") + 1) % 10).cast("string"))
-    rows = spans.select("before", F.explode(F.array(
-        example(match, 1.0), example(F.regexp_replace(match, r"^\+[0-9]*\x20?", ""), 1.0),
+    unfit = lambda text: text.contains("@") | ((F.col("kind") == "phone") & (F.length(_digits(text)) >= 10))
+    national = F.regexp_replace(match, r"^\+[0-9]*\x20?", "")
+    in_fours = lambda text: F.regexp_replace(_digits(text), "(.{4})(?=.)", "$1/")
+    loose = (F.when(F.col("kind") == "phone", F.regexp_replace(national, "[()]", "")).when(F.col("kind") == "email", F.regexp_replace(F.regexp_replace(match, r"\.?[0-9]+", ""), "@", " (at) "))
+             .otherwise(in_fours(match)))
+    rows = spans.where("kind <> 'ip'").select("kind", "before", F.explode(F.array(
+        example(match, 1.0), example(national, 1.0), example(loose, 1.0),
         example(F.substring(match, F.lit(1), (n / 2).cast("int")), 0.0), example(F.substring(match, (n / 3).cast("int"), n), 0.0),
-        example(F.when(F.col("kind") == "card", wrong).otherwise(F.substring(match, F.lit(1), n - 3)), 0.0))).alias("e"))
+        example(F.when(F.col("kind") == "card", wrong).otherwise(F.substring(match, F.lit(1), n - 3)), 0.0),
+        example(F.when(F.col("kind") == "card", in_fours(wrong)), 0.0))).alias("e"))
     table = (VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-             .transform(rows.where("e.match IS NOT NULL").select(F.col("e.label").alias("label"), F.xxhash64("e.match").alias("hash"), *_features(F.col("e.match"), F.col("before"))))
+             .transform(rows.where(F.col("e.match").isNotNull() & ((F.col("e.label") == 1) | ~unfit(F.col("e.match")))).select(F.col("e.label").alias("label"), F.xxhash64("e.match").alias("hash"), *_features(F.col("e.match"), F.col("before"))))
              .select("label", "features", (F.pmod("hash", F.lit(5)) == 0).alias("held_out")).checkpoint())
     seen = {r["label"] for r in table.where("NOT held_out").select("label").distinct().collect()}
     if len(seen) < 2:
@@ -176,15 +205,11 @@ def train(docs: DataFrame, text_col: str = "text", precision: float = 0.99) -> M
     trees = [_tree([x for x in t.toDebugString.splitlines()[1:] if x.strip()]) for t in fitted.trees]
     x = F.struct(*(vector_to_array("features")[k].alias(n) for k, n in enumerate(FEATURES)))
     model = Model(trees, list(fitted.treeWeights))
-    scores = table.where("held_out").select("label", x.alias("x")).select("label", F.round(score(model, F.col("x")), 2).alias("score"))
-    counts = sorted(((r["score"], r["n"], r["good"]) for r in scores.groupBy("score").agg(
-        F.count("*").alias("n"), F.sum("label").alias("good")).collect()), reverse=True)  # as many rows as leaves combine to
-    threshold, n, good = float("inf"), 0, 0.0
-    for value, more, true in counts:
-        n, good = n + more, good + true
-        if good >= precision * n:
-            threshold = value - 0.005
-    return Model(trees, model.weights, threshold)
+    scores = table.where("held_out").select("label", x.alias("x")).select(
+        "label", _kind(F.col("x")).alias("kind"), F.round(score(model, F.col("x")), 2).alias("score"))
+    counts = scores.groupBy("kind", "score").agg(F.count("*").alias("n"), F.sum("label").alias("good")).collect()  # as many rows as leaves combine to
+    return Model(trees, model.weights, tuple(
+        _lowest([(r["score"], r["n"], r["good"]) for r in counts if r["kind"] == k], precision) for k in range(len(KINDS))))
 
 
 def find_spans(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
@@ -208,10 +233,9 @@ def find_spans(docs: DataFrame, model: Model, text_col: str = "text") -> DataFra
     found = located.select(*own, base.alias("base_spans"), F.when(F.size("number") + F.size("mail") > 0, proposed).alias("_proposed"))
     if not model.trees:
         return found.select(*own, "base_spans", F.col("base_spans").alias("spans"))
-    chosen = F.filter("_proposed", lambda x: (score(model, x) >= model.threshold) & ~F.exists(
+    chosen = F.filter("_proposed", lambda x: (score(model, x) >= F.get(F.array(*map(F.lit, model.thresholds)), _kind(x))) & ~F.exists(
         "base_spans", lambda b: (b["start"] < x["stop"]) & (x["start"] < b["stop"])))
-    kind = lambda x: F.when(x["at"] > 0, 0).when((x["luhn"] > 0) & (x["digits"] >= 14), 2).otherwise(3)
-    added = F.when(F.col("_proposed").isNotNull(), F.transform(chosen, lambda x: span(x, kind(x)))).otherwise(F.array().cast(f"array<{SPAN}>"))
+    added = F.when(F.col("_proposed").isNotNull(), F.transform(chosen, lambda x: span(x, _kind(x)))).otherwise(F.array().cast(f"array<{SPAN}>"))
     return found.select(*own, "base_spans", added.alias("_added")).select(
         *own, "base_spans", F.array_sort(F.concat("base_spans", "_added")).alias("spans"))
 

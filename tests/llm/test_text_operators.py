@@ -120,3 +120,12 @@ def test_trees_as_columns_equal_the_model(spark):
     model = privacy.train(spark.createDataFrame(rows, "doc_id long, text string"))
     assert model.trees and model.threshold < float("inf")
     assert spark.range(1).select(privacy.score(model, F.struct(*(F.lit(1.0).alias(n) for n in privacy.FEATURES)))).first()[0] is not None
+
+
+def test_looser_writing_is_found(spark):
+    """Addresses and numbers made up for the test, like those that the exact patterns find in the other texts."""
+    rows = [(i, f"so +1 ({200 + i}) 555-{1000 + 7 * i} and {4000000000000000 + 9973 * i} or {'ann' if i % 2 else 'u.68'}{'abcdefghij'[i % 10] * (i % 7)}@host.com") for i in range(600)]
+    model = privacy.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    loose = [(1, "so 988 555-2485 it is"), (2, "to name (at) host.com now"), (3, "not 4111 1111 1111 1112")]
+    found = privacy.find_spans(spark.createDataFrame(loose, "doc_id long, text string"), model).select("doc_id", privacy.listed("spans")).collect()
+    assert dict(map(tuple, found)) == {1: "phone:3:15", 2: "email:3:21", 3: ""}
