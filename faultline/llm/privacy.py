@@ -43,8 +43,6 @@ TRIGGERS = {
 CONTEXT = r"(?i)\b(?:tel|phone|call|mobile|cell|fax|mail|e-mail|contact|card|visa|ip|host|address)\b[^\p{L}]*$"
 FEATURES = ("digits", "chars", "groups", "longest", "separators", "plus", "brackets", "at", "luhn", "context")
 CONTEXT_CHARS = 24
-#: Documents from which about so many are taken for training.
-TRAINING_DOCS = 20_000
 SPAN = "struct<start:int,kind:int,stop:int>"
 
 
@@ -163,9 +161,10 @@ def _lowest(counts: list[tuple[float, int, float]], precision: float) -> float:
     return min(threshold, 0.0) if n and good == n else threshold
 
 
-def train(docs: DataFrame, text_col: str = "text", precision: float = 0.99) -> Model:
-    """Fit the trees on what the exact patterns find in about ``TRAINING_DOCS``
-    documents.
+def train(docs: DataFrame, text_col: str = "text", precision: float = 0.99, fit_rows: int = 100_000) -> Model:
+    """Fit the trees on what the exact patterns find in all documents. Equal
+    examples count once, and of more than ``fit_rows`` for the trees, about so
+    many are taken by hash; the thresholds rest on all that are held out.
 
     True spans, also in looser writing, are examples of personal data, except
     ip addresses, which are never proposed. The counterexamples are numbers of the same look that cannot be: parts of
@@ -174,8 +173,7 @@ def train(docs: DataFrame, text_col: str = "text", precision: float = 0.99) -> M
     examples, by hash, sets for each kind of proposal the lowest threshold with
     at least ``precision``. Without examples of either label nothing is proposed.
     """
-    step = max(1, docs.count() // TRAINING_DOCS)
-    texts = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("_text")).where(F.pmod(F.xxhash64("_text"), F.lit(step)) == 0)
+    texts = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("_text"))
 
     def kept(k: str) -> Column:
         return F.transform(_valid(k), lambda x: F.struct(F.lit(k).alias("kind"), x["start"].alias("start"), x["match"].alias("match")))
@@ -196,12 +194,13 @@ def train(docs: DataFrame, text_col: str = "text", precision: float = 0.99) -> M
         example(F.when(F.col("kind") == "card", wrong).otherwise(F.substring(match, F.lit(1), n - 3)), 0.0),
         example(F.when(F.col("kind") == "card", in_fours(wrong)), 0.0))).alias("e"))
     table = (VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-             .transform(rows.where(F.col("e.match").isNotNull() & ((F.col("e.label") == 1) | ~unfit(F.col("e.match")))).select(F.col("e.label").alias("label"), F.xxhash64("e.match").alias("hash"), *_features(F.col("e.match"), F.col("before"))))
-             .select("label", "features", (F.pmod("hash", F.lit(5)) == 0).alias("held_out")).checkpoint())
-    seen = {r["label"] for r in table.where("NOT held_out").select("label").distinct().collect()}
-    if len(seen) < 2:
+             .transform(rows.where(F.col("e.match").isNotNull() & ((F.col("e.label") == 1) | ~unfit(F.col("e.match")))).select(F.col("e.label").alias("label"), F.xxhash64("e.match").alias("hash"), *_features(F.col("e.match"), F.col("before"))).distinct())
+             .select("label", "features", "hash", (F.pmod("hash", F.lit(5)) == 0).alias("held_out")).checkpoint())
+    sizes = [r["count"] for r in table.where("NOT held_out").groupBy("label").count().collect()]
+    if len(sizes) < 2:
         return Model()
-    fitted = GBTClassifier(maxIter=8, maxDepth=4, seed=1).fit(table.where("NOT held_out"))
+    taken = F.pmod(F.xxhash64("hash"), F.lit(sum(sizes))) < fit_rows
+    fitted = GBTClassifier(maxIter=8, maxDepth=4, seed=1).fit(table.where(~F.col("held_out") & taken))
     trees = [_tree([x for x in t.toDebugString.splitlines()[1:] if x.strip()]) for t in fitted.trees]
     x = F.struct(*(vector_to_array("features")[k].alias(n) for k, n in enumerate(FEATURES)))
     model = Model(trees, list(fitted.treeWeights))

@@ -129,3 +129,12 @@ def test_looser_writing_is_found(spark):
     loose = [(1, "so 988 555-2485 it is"), (2, "to name (at) host.com now"), (3, "not 4111 1111 1111 1112")]
     found = privacy.find_spans(spark.createDataFrame(loose, "doc_id long, text string"), model).select("doc_id", privacy.listed("spans")).collect()
     assert dict(map(tuple, found)) == {1: "phone:3:15", 2: "email:3:21", 3: ""}
+
+
+def test_rare_examples_of_a_large_table_are_found(spark):
+    """Numbers made up for the test, all in one of 80,000 texts."""
+    text = " ".join(f"so +1 ({200 + i}) 555-{1000 + 7 * i}" for i in range(300))
+    docs = spark.range(80_000).select(F.when(F.col("id") == 7, text).otherwise(F.concat(F.lit("text "), "id")).alias("text"))
+    model = privacy.train(docs)
+    assert model.trees and model.threshold < float("inf")
+    assert privacy.train(docs, fit_rows=200).trees != model.trees
