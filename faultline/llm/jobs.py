@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import bpe, chat, minhash, packing, pages, privacy, records, rules, toxicity, vectors
+from faultline.llm import bpe, centroids, chat, language, minhash, packing, pages, privacy, records, rules, search, toxicity, vectors
 from faultline.session import run_dir
 from faultline.sources.tables import read_table
 
@@ -83,3 +83,19 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     count = lambda k: F.size(F.filter("base_spans", lambda s: s["kind"] == k)).cast("long")
     return found.select("doc_id", *(count(k).alias(f"n_{name}") for k, name in enumerate(privacy.KINDS)),
                         F.sha2(privacy.listed("base_spans"), 256).alias("base_sha256"), privacy.listed("spans").alias("spans"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of each document, with those kept from training marked."""
+    return language.predict(read_table(spark, tables, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents most like each benchmark item, to judge what of a
+    benchmark the corpus holds."""
+    return search.ranked_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), best=50)
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Vectors in 40 clusters, to balance what a corpus is about."""
+    return centroids.centroid_clusters(read_table(spark, tables, "embeddings"), k=40, rounds=5)
