@@ -1,26 +1,27 @@
 """Nearest-centre assignment and squared distances on long-form vectors.
 
-A document and a centre are sparse (key, weight) lists. The squared distance
-is split into what the two share and what each has alone:
-
-    |d - c|^2 = sum_shared (d_i - c_i)^2 + (|d|^2 - sum_shared d_i^2) + (|c|^2 - sum_shared c_i^2)
-
-The shared part comes from an equi-join on the key, so only pairs of a
-document and a centre with a common key are ever formed, never all pairs. A
-part that is empty because one side's keys all lie in the other is exactly 0.
-
-For a centre sharing no key the distance is |d|^2 + |c|^2, so among all such
-centres only those with the smallest |c|^2 (within one rounding unit) can be
-nearest. The candidates for a document are therefore the centres it shares a
-key with plus those few smallest-norm centres; the nearest is the smallest
-distance rounded to ``decimals`` places, ties going to the lower cluster.
+A document and a centre are sparse (key, weight) lists. Joining them on every
+common key would form nearly all pairs, because a few words are in almost all
+failures. Only keys that few centres hold are therefore joined on. For the
+frequent keys, documents that agree on all of them are one group, and so are
+centres; there are far fewer groups than documents, and they are compared with
+one another first. A pair that shares no rare key has the distance
+
+    |d - c|^2 = |d_frequent - c_frequent|^2 + |d_rare|^2 + |c_rare|^2
+
+so for each group of centres only the one with the smallest rare part can be
+nearest. Results are exact; the nearest centre is that of the smallest distance
+rounded to ``decimals`` places, ties going to the lower cluster.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Keys that more centres hold than this are compared by groups first.
+RARE_CENTRES = 16
+
 
 def centre_vectors(weights: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
     """Centres taken from documents: (cluster, key, weight) for each chosen
@@ -32,8 +33,6 @@ def first_by_md5(docs: DataFrame, k: int) -> DataFrame:
     """The ``k`` distinct texts first in ascending hex MD5, numbered from 0 as
     (doc, cluster). ``doc`` is already the hex MD5, so this is a bounded
     top-k followed by numbering k rows."""
-    from pyspark.sql import Window
-
     top = docs.select("doc").orderBy("doc").limit(k)
     return top.select("doc", (F.row_number().over(Window.orderBy("doc")) - 1).cast("int").alias("cluster"))
 
@@ -44,53 +43,67 @@ def nearest_centres(weights: DataFrame, centres: DataFrame, key: str, decimals:
     nearest centre. ``weights`` is (doc, key, weight); ``centres`` is
     (cluster, key, weight). ``docs`` and ``clusters`` name all documents and
     centres, including those without any term, which lie at the origin."""
-    centres = centres.where(F.col("weight") != 0)
-    cnorm = centres.groupBy("cluster").agg(
-        F.sum(F.col("weight") * F.col("weight")).alias("c_norm2"), F.count("*").alias("c_keys"))
-    if clusters is not None:
-        cnorm = clusters.select("cluster").distinct().join(cnorm, "cluster", "left").fillna(0, ["c_norm2", "c_keys"])
-    cnorm_rows = cnorm.collect()  # one small row per centre
-    cnorm = cnorm.sparkSession.createDataFrame(cnorm_rows, "cluster int, c_norm2 double, c_keys bigint") \
-        if cnorm_rows else cnorm
-    dweights = weights.where(F.col("weight") != 0)
-    dnorm = dweights.groupBy("doc").agg(
-        F.sum(F.col("weight") * F.col("weight")).alias("d_norm2"), F.count("*").alias("d_keys"))
-    all_docs = (weights if docs is None else docs).select("doc").distinct().join(dnorm, "doc", "left").fillna(0, ["d_norm2", "d_keys"])
-
-    side = centres.withColumnRenamed("weight", "c_w")
-    pairs = (dweights.select("doc", key, F.col("weight").alias("d_w")).join(side, key)
-             .groupBy("doc", "cluster")
-             .agg(F.sum((F.col("d_w") - F.col("c_w")) ** 2).alias("shared_sq"),
-                  F.sum(F.col("d_w") ** 2).alias("sd"),
-                  F.sum(F.col("c_w") ** 2).alias("sc"),
-                  F.count("*").alias("n_shared")))
-    pairs = pairs.join(all_docs, "doc").join(F.broadcast(cnorm), "cluster")
-    d_only = F.when(F.col("n_shared") == F.col("d_keys"), F.lit(0.0)).otherwise(
-        F.greatest(F.col("d_norm2") - F.col("sd"), F.lit(0.0)))
-    c_only = F.when(F.col("n_shared") == F.col("c_keys"), F.lit(0.0)).otherwise(
-        F.greatest(F.col("c_norm2") - F.col("sc"), F.lit(0.0)))
-    shared = pairs.select("doc", "cluster", (F.col("shared_sq") + d_only + c_only).alias("dist"))
-
-    if not cnorm_rows:
+    entry = F.struct(F.col(key).alias("k"), F.col("weight").alias("w"))
+
+    def vectors(rows: DataFrame, owner: str, every: DataFrame | None) -> DataFrame:
+        full = rows.where("weight <> 0").groupBy(owner).agg(F.array_sort(F.collect_list(entry)).alias("v"))
+        none = F.array().cast(full.schema["v"].dataType)
+        return (rows if every is None else every).select(owner).distinct().join(full, owner, "left").withColumn("v", F.coalesce("v", none)).checkpoint()
+
+    points = vectors(centres, "cluster", clusters).withColumn("rest", F.lit(0.0))
+    if points.isEmpty():
         raise ValueError("no centres to assign to")
-    # Centres sharing no key with a document are at |d|^2 + |c|^2, so only
-    # those within one rounding unit of the smallest |c|^2 can be nearest (or
-    # tie after rounding, where the lower cluster wins). There are few.
-    unit = 10.0 ** (-decimals)
-    floor_norm = min(r["c_norm2"] for r in cnorm_rows)
-    lowest: dict[float, int] = {}  # of centres of equal norm, the lowest cluster wins
-    for r in cnorm_rows:
-        if r["c_norm2"] <= floor_norm + unit:
-            lowest[r["c_norm2"]] = min(r["cluster"], lowest.get(r["c_norm2"], r["cluster"]))
-    lone_centres = sorted((c, n) for n, c in lowest.items())
-    lone = (all_docs.select("doc", "d_norm2", F.explode(F.array(*[
-        F.struct(F.lit(c).cast("int").alias("cluster"), F.lit(n).alias("c_norm2")) for c, n in lone_centres])).alias("c"))
-        .select("doc", F.col("c.cluster").alias("cluster"), (F.col("d_norm2") + F.col("c.c_norm2")).alias("dist")))
-    cands = shared.unionByName(lone)
-    best = cands.groupBy("doc").agg(
-        F.min(F.struct(F.round("dist", decimals).alias("r"), F.col("cluster").alias("c"), F.col("dist").alias("d"))).alias("b"))
-    return best.select("doc", F.col("b.c").alias("cluster"), F.col("b.d").alias("square_distance"),
-                       F.col("b.r").alias("rounded_distance"))
+    found = _nearby(vectors(weights, "doc", docs), points, RARE_CENTRES, 10.0 ** -decimals)
+    best = found.groupBy("doc").agg(F.min(F.struct(F.round("distance", decimals).alias("r"), F.col("cluster").alias("c"), F.col("distance").alias("d"))).alias("b"))
+    return best.select("doc", F.col("b.c").alias("cluster"), F.col("b.d").alias("square_distance"), F.col("b.r").alias("rounded_distance"))
+
+
+def _sharing(docs: DataFrame, centres: DataFrame, keys: DataFrame) -> DataFrame:
+    """Pairs of a document and a centre that share one of ``keys``."""
+    held = centres.select("cluster", F.explode("v.k").alias("k")).join(keys, "k")
+    return docs.select("doc", F.explode("v.k").alias("k")).join(held, "k").select("doc", "cluster").distinct()
+
+
+def _nearby(docs: DataFrame, centres: DataFrame, limit: int, unit: float) -> DataFrame:
+    """(doc, cluster, distance) of the nearest centre of each document and of
+    those less than ``unit`` farther, by vectors ``v`` (sorted entries k, w). A
+    centre's ``rest`` is added to its distances.
+
+    Terms that at most ``limit`` centres hold are joined on. What the others
+    can add is the same for all documents, and all centres, that agree on
+    them, so these are compared once for each such group, in the same way.
+    """
+    holders = centres.select(F.explode("v.k").alias("k")).groupBy("k").count()
+    rare, common = holders.where(F.col("count") <= limit), holders.where(F.col("count") > limit).select("k", F.lit(True).alias("common"))
+    pairs = _sharing(docs, centres, rare)
+    gap = F.map_zip_with(F.map_from_entries("v"), F.map_from_entries("c"),
+                         lambda _, a, b: (F.coalesce(a, F.lit(0.0)) - F.coalesce(b, F.lit(0.0))) ** 2)
+    distance = F.aggregate(F.map_values(gap), F.lit(0.0), lambda total, x: total + x)
+    near = pairs.join(docs, "doc").join(centres.withColumnRenamed("v", "c"), "cluster").select(
+        "doc", "cluster", (distance + F.col("rest")).alias("distance"))
+
+    def without_rare(rows: DataFrame, *owner: str) -> DataFrame:
+        """The common entries of each vector, a name for them, and the rest as ``own``."""
+        terms = rows.select(*owner, F.explode_outer("v").alias("t")).select(*owner, "t.k", "t.w").join(common, "k", "left")
+        parts = terms.groupBy(*owner).agg(
+            F.array_sort(F.collect_list(F.when(F.col("common"), F.struct("k", "w")))).alias("v"),
+            F.coalesce(F.sum(F.when(F.col("common").isNull(), F.col("w") ** 2)), F.lit(0.0)).alias("own"))
+        return parts.withColumn("group", F.md5(F.to_json("v")))
+
+    parted = without_rare(docs, "doc").checkpoint()
+    alike = without_rare(centres, "cluster", "rest").select("cluster", "group", "v", (F.col("rest") + F.col("own")).alias("rest"))
+    least = alike.groupBy("group").agg(F.min("rest").alias("least"))
+    # Of centres as far as one another, the first one stands for all.
+    alike = (alike.join(least, "group").where(F.col("rest") <= F.col("least") + unit)
+             .groupBy("group", "v", F.round("rest", 10)).agg(F.min(F.struct("cluster", "rest")).alias("c"))
+             .select("c.cluster", "v", "c.rest").checkpoint())
+    if common.isEmpty():
+        groups = alike.select(F.md5(F.to_json("v")).alias("doc"), "cluster", F.col("rest").alias("distance"))  # all are one group
+    else:
+        groups = _nearby(parted.groupBy(F.col("group").alias("doc")).agg(F.first("v").alias("v")), alike, 4 * limit, unit)
+    far = parted.join(groups.withColumnRenamed("doc", "group"), "group").select("doc", "cluster", (F.col("distance") + F.col("own")).alias("distance"))
+    both = near.unionByName(far).withColumn("least", F.min("distance").over(Window.partitionBy("doc")))
+    return both.where(F.col("distance") <= F.col("least") + unit).drop("least")
 
 
 def cluster_means(weights: DataFrame, docs: DataFrame, assignment: DataFrame, key: str) -> DataFrame:

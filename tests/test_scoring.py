@@ -4,6 +4,8 @@ brute force."""
 import math
 import random
 
+import pytest
+
 from faultline.operators import features as feat
 from faultline.operators import scoring
 
@@ -31,12 +33,15 @@ def test_clustering_by_hand(spark):
     assert math.isclose(wssse, 2.092553, abs_tol=1e-6)
 
 
-def test_nearest_matches_brute_force(spark):
-    rng = random.Random(7)
+@pytest.mark.parametrize("rare", [1, 3, 16])
+def test_nearest_matches_brute_force(spark, rare, monkeypatch):
+    """Whatever the number of centres from which a word counts as frequent."""
+    monkeypatch.setattr(scoring, "RARE_CENTRES", rare)
+    rng = random.Random(rare)
     words = ["a", "b", "c", "d", "e", "f", "g", "h"]
-    texts = [" ".join(rng.choice(words) for _ in range(rng.randint(1, 5))) for _ in range(40)] + ["", "zz"]
+    texts = [" ".join(rng.choice(words) for _ in range(rng.randint(1, 5))) for _ in range(60)] + ["", "zz"]
     docs, w = _weights(spark, texts)
-    chosen = scoring.first_by_md5(docs, 4)
+    chosen = scoring.first_by_md5(docs, 12)
     centres = scoring.centre_vectors(w, chosen, "term")
     got = {r["doc"]: (r["cluster"], r["square_distance"]) for r in scoring.nearest_centres(w, centres, "term").collect()}
     vec = {}
@@ -69,3 +74,23 @@ def test_texts_without_terms_keep_their_rows(spark):
     rows = spark.createDataFrame([("disk full",), ("disk slow",), ("   ",), ("net down",), ("disk full",)], "analysis_text string")
     for k in (1, 2, 4):
         assert scoring.score_exact(rows, k).count() == 5
+
+
+def test_compared_pairs_grow_with_the_rows(spark, data_dir, monkeypatch):
+    """Ten times the failures, and ten times the centres, must not give a hundred times the pairs."""
+    from faultline.plans import triage
+
+    counts, sharing = [], scoring._sharing
+
+    def counted(*args):
+        pairs = sharing(*args)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(scoring, "_sharing", counted)
+    sizes = []
+    for scale in ("sf0.01", "sf0.1"):
+        counts.clear()
+        rows = triage.distinct_scored(spark, str(data_dir / scale)).count()
+        sizes.append(sum(counts) / rows)
+    assert sizes[1] < 2 * sizes[0]
