@@ -43,6 +43,20 @@ def summarize(
     return objects.groupBy(*batch, *keys).agg(*aggs)
 
 
+def partial_summary(objects: DataFrame, seconds: int) -> DataFrame:
+    """Per ``seconds`` batch and signature: ``Number`` and ``earliest``, the
+    message of the earliest object behind its place in the feed. Partial
+    summaries of different objects merge, see :func:`merged_summary`."""
+    return with_batch(objects, seconds).groupBy("batch_id", *SIGNATURE).agg(
+        F.count("stack_trace_01").alias("Number"), F.min(F.struct(*ARRIVAL_ORDER, "message")).alias("earliest"))
+
+
+def merged_summary(parts: DataFrame, seconds: int) -> DataFrame:
+    """The summary store rows of partial summaries."""
+    groups = parts.groupBy("batch_id", *SIGNATURE).agg(F.sum("Number").alias("Number"), F.min("earliest")["message"].alias("message"))
+    return stamp_summary(groups, seconds).select(*SUMMARY_STORE_COLUMNS)
+
+
 def with_batch(objects: DataFrame, seconds: int, ts: str = "timestamp") -> DataFrame:
     """Add ``batch_id``: the ``seconds``-long interval of the broker time."""
     return objects.withColumn("batch_id", tf.batch_id(ts, seconds))

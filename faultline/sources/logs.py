@@ -23,6 +23,8 @@ from faultline.sources.feed import dedup_positions
 # Kinds of a record payload.
 NULL_VALUE, EMPTY, BLANK, CORRUPT, OBJECT, ARRAY = "null_value", "empty", "blank", "corrupt", "object", "array"
 
+END_MARK = "end of the record"
+
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -43,10 +45,12 @@ def classify(records: DataFrame) -> DataFrame:
     scalar).
     """
     text = F.col("value").cast("string")
-    # Inside brackets, text after the first value is an error or another element.
-    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).cast("array<variant>")
+    # The parser ignores what follows a complete value. As the first of two elements, a text is complete only if the
+    # second one is the end mark: what follows a value is an error, another element, or closes the array too early.
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))).cast("array<variant>")
     # Named once: the optimizer copies this into every later use of ``parsed``.
-    parsed = F.get(F.get(F.filter(F.array(whole), lambda values: F.size(values) == 1), F.lit(0)), F.lit(0))
+    complete = F.filter(F.array(whole), lambda values: (F.size(values) == 2) & (F.try_variant_get(F.get(values, F.lit(1)), "$", "string") == END_MARK))
+    parsed = F.get(F.get(complete, F.lit(0)), F.lit(0))
     lead = F.regexp_extract(text, f"^{WHITESPACE_CLASS}*(.)", 1)
     kind = (
         F.when(F.col("value").isNull(), F.lit(NULL_VALUE))

@@ -60,10 +60,11 @@ def test_incomplete_objects_are_quarantined(spark):
     array without objects."""
     from faultline.sources import logs
 
-    texts = ['{"log_level":"ERROR"}', '{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "[1,2]", '[{"a":1},2]', "[]"]
+    texts = ['{"log_level":"ERROR"}', '{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "[1,2]", '[{"a":1},2]', "[]",
+             '{"a":1}]', '{"a":1}] x', '[{"a":1}]]', '{"a":1}] x}', '{"a":1},0]', '{"a":1}, "x"]']
     records = spark.createDataFrame([(bytearray(t.encode()), "t", 0, i) for i, t in enumerate(texts)],
                                     "value binary, topic string, partition int, offset long")
     records = records.selectExpr("*", "timestamp'2026-11-02' AS timestamp")
     parsed = {r["offset"] for r in logs.parse_log_objects(records).collect()}
     assert parsed == {0, 5}
-    assert {r["offset"] for r in logs.corrupt_records(records).collect()} == {1, 2, 3, 4, 6}
+    assert {r["offset"] for r in logs.corrupt_records(records).collect()} == {1, 2, 3, 4, *range(6, 13)}

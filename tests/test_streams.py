@@ -80,6 +80,25 @@ def test_monitor_stream_keeps_marked_batches(spark, scratch_dir):
     assert kept == ["EXP-", "EXP-7 boom", "start", "z"]
 
 
+def test_monitor_takes_late_markers_and_drops_replays(spark, scratch_dir):
+    """Lines made up for the test, four a batch, read in three runs: markers
+    come after lines of their batch were read, and records come again."""
+    texts = ["a", "b", "EXP-1", "c", "d", "e", "f", "g", "h", "i", "j", "k EXP-2"] + ["late"] * 2000
+    rows = feed_rows(spark, texts, topic="app-monitor", step_seconds=0.5)
+    runs = ["offset IN (0, 1, 3, 4, 5, 8, 9)", "offset IN (0, 1, 2, 6, 7, 10)", "offset IN (2, 11) OR offset = 2000"]
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+
+    def run(k, rule):
+        rows.where(rule).coalesce(1).write.parquet(f"{src}/{k}")
+        stream = feed.read_feed_stream(spark, "app-monitor", source="parquet", path=f"{src}/*")
+        monitor.start_monitor(spark, stream, out).awaitTermination()
+        return sorted(r["offset"] for r in monitor.read_kept(spark, out).collect())
+
+    assert [run(k, rule) for k, rule in enumerate(runs)] == [[], [0, 1, 2, 3], [0, 1, 2, 3, 8, 9, 10, 11]]
+    assert sorted(r["line"] for r in stores.read_lines(spark, f"{out}/lines").collect()) == sorted(texts[:4] + texts[8:12])
+    assert run(3, "offset IN (0, 5, 11)") == [0, 1, 2, 3, 8, 9, 10, 11]  # long past, so dropped
+
+
 def test_novelty_restart_does_not_recount(spark, scratch_dir):
     records = _feed(spark)
     src = os.path.join(scratch_dir, "src")
