@@ -54,6 +54,15 @@ def _tally(edges: DataFrame) -> tuple:
     return tuple(row)
 
 
+def _with_least(edges: DataFrame, least: DataFrame, total: int) -> DataFrame:
+    """``edges`` with ``m``, the value that ``least`` (src, m, n) has for their
+    source. Sources of very many edges ``n`` are joined by broadcast, so that
+    their edges stay where they are; of ``total`` edges there are at most 500
+    such sources."""
+    busy = F.broadcast(least.where(F.col("n") > max(1000, total // 500)).select("src", "m"))
+    return edges.join(busy, "src", "left_anti").join(least.select("src", "m"), "src").unionByName(edges.join(busy, "src"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Vertices of ``edges`` (src, dst long) with the smallest vertex they reach.
 
@@ -66,14 +75,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pairs = edges.select(F.col("src").cast("long"), F.col("dst").cast("long")).where("src <> dst")
     now = pairs.mapInArrow(_contract, "src long, dst long").checkpoint()
     before, tally = None, _tally(now)
+    counted = F.count("*").alias("n")
     while tally[0] and tally != before:
-        both = now.unionByName(now.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        least = both.groupBy("src").agg(F.min("dst").alias("m")).select("src", F.least("src", "m").alias("m"))
-        large = both.join(least, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+        both, total = now.unionByName(now.select(F.col("dst").alias("src"), F.col("src").alias("dst"))), 2 * tally[0]
+        least = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("m"), counted)
+        large = _with_least(both, least, total).where("dst > src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
         large = large.where("src <> dst").distinct()
-        least = large.groupBy("src").agg(F.min("dst").alias("m"))
-        small = large.join(least, "src").where("dst <> m").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-        now = least.withColumnRenamed("m", "dst").unionByName(small).distinct().checkpoint()
+        least = large.groupBy("src").agg(F.min("dst").alias("m"), counted)
+        small = _with_least(large, least, total).where("dst <> m").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+        now = least.select("src", F.col("m").alias("dst")).unionByName(small).distinct().checkpoint()
         before, tally = tally, _tally(now)
     roots = now.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct()
     return now.select(F.col("src").alias("id"), F.col("dst").alias("component")).unionByName(roots)
