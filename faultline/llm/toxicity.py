@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -128,20 +128,19 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> dict[st
 def score(docs: DataFrame, weights: dict[str, float], text_col: str = "text") -> DataFrame:
     """``docs`` with a column score, between 0 and 1: how likely each whole
     text is toxic. A null text scores as an empty one. A column named score is
-    replaced."""
-    own = [c for c in docs.columns if c != "score"]
+    replaced. Only the texts are sent to Python."""
     words = {f: w for f, w in weights.items() if f and f[-1] != "-"}
     starts = {f[:-1]: w for f, w in weights.items() if f[-1:] == "-"}
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for text in batch.column(text_col):
-                found = set(_WORD.findall((text.as_py() or "").lower()))
-                logit = weights[""] + sum(sorted(words[w] for w in found & words.keys()))
-                for n in BEGINNINGS:
-                    logit += sum(sorted(starts[s] for s in {w[:n] for w in found if len(w) > n} & starts.keys()))
-                out.append(1 / (1 + np.exp(-min(30.0, max(-30.0, logit)))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.float64())], names=[*own, "score"])
-
-    return docs.select(*own).mapInArrow(run, ", ".join([*(f"`{k}` {t}" for k, t in docs.select(*own).dtypes), "score double"]))
+    def toxic(text: str | None) -> float:
+        found = set(_WORD.findall((text or "").lower()))
+        logit = weights[""] + sum(sorted(words[w] for w in found & words.keys()))
+        for n in BEGINNINGS:
+            logit += sum(sorted(starts[s] for s in {w[:n] for w in found if len(w) > n} & starts.keys()))
+        return float(1 / (1 + np.exp(-min(30.0, max(-30.0, logit)))))
+
+    @F.arrow_udf("double")
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array([toxic(t.as_py()) for t in texts], pa.float64())
+
+    return docs.withColumn("score", scores(F.col(text_col)))
