@@ -44,11 +44,14 @@ OUTSIDE = frozenset(
     "outbrain pagination popup promo promoted recommended related replies reply search share sharing sidebar signup skip social "
     "sponsor sponsored subscribe taboola toolbar widget".split())
 HEADS = frozenset("header masthead topbar".split())
+#: Words that may stand beside those without changing what a name says, as in site-footer.
+BESIDE = frozenset("area bar block body bottom box container content form group id inner item left line link links list main "
+                   "page panel post primary right secondary section site text top wrap wrapper".split())
 MAX_DEPTH = 60
 
 _ATTRIBUTE = r"""[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)?+)?+"""
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/=]++|{_ATTRIBUTE})*+)>")
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _CLASS = re.compile(r"""(?<![\w-])class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -62,12 +65,12 @@ class Element(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A text, where it stands and how many of its characters are in links."""
+    """A text, where it stands and whether it is a list item of links only."""
 
     path: int
     region: str
     text: str
-    linked: int
+    link_item: bool
 
 
 def _key(path: int, text: str) -> int:
@@ -86,13 +89,34 @@ def _label(tag: str, attributes: str) -> str:
     return " ".join([tag, *sorted({c for c in match[match.lastindex].split() if not re.search(r"\d", c)})]) if match else tag
 
 
+def _says(names: list[str], words: Set[str]) -> bool:
+    """Whether one of the names is one of the words, perhaps with ``BESIDE``
+    words; no-sidebar and comments-closed are other names."""
+    parts = ({w.lower() for w in _WORDS.findall(name)} for name in names)
+    return any(not p.isdisjoint(words) and p <= words | BESIDE for p in parts)
+
+
 def _region(parent: str, tag: str, names: list[str]) -> str:
-    """``skip`` outside articles, ``article`` or ``main`` inside one, else empty."""
-    if parent == "skip" or tag in SKIPPED or OUTSIDE.intersection(names):
-        return "skip"
-    if not parent and (tag == "header" or HEADS.intersection(names)):
+    """Where an element stands: ``skip`` outside articles, ``article`` or
+    ``main`` inside one, both for an article in the main part, else empty.
+
+    Names hide neither the whole page nor articles for good: an article or main
+    part that a name would leave out is ``hidden``.
+    """
+    if tag in SKIPPED or parent == "skip tag":
+        return "skip tag"
+    outside = tag not in ("html", "body") and _says(names, OUTSIDE)
+    if tag in ("article", "main") and (outside or parent == "skip"):
+        return "hidden"
+    if outside or parent == "skip":
         return "skip"
-    return "article" if tag == "article" or parent == "article" else "main" if tag == "main" or "main" in names else parent
+    if not parent and (tag == "header" or tag not in ("html", "body") and _says(names, HEADS)):
+        return "skip tag" if tag == "header" else "skip"
+    if parent == "hidden" or "article" in parent:
+        return parent
+    if tag == "article":
+        return f"{parent} article".strip()
+    return "main" if tag == "main" or "main" in names else parent
 
 
 def parse(page: str | None) -> tuple[set[int], list[Block]]:
@@ -110,7 +134,7 @@ def parse(page: str | None) -> tuple[set[int], list[Block]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(run)).split())
         if text:
-            blocks.append(Block(stack[-1].path, stack[-1].region, text, linked))
+            blocks.append(Block(stack[-1].path, stack[-1].region, text, stack[-1].tag == "li" and linked >= len("".join(run).strip())))
         run.clear()
         linked = 0
 
@@ -163,33 +187,37 @@ def parse(page: str | None) -> tuple[set[int], list[Block]]:
             if tag in VOID:
                 continue
             parent, names = stack[-1], [m.strip("\"'") for m in _NAMES.findall(match[3])]
-            region = _region(parent.region, tag, [w.lower() for n in names for w in _WORDS.findall(n)])
+            region = _region(parent.region, tag, [name for n in names for name in n.split()])
             path = _path(parent.path, _label(tag, match[3])) if len(stack) < MAX_DEPTH else parent.path
             stack.append(Element(tag, path, region))
-            if region != "skip":
+            if region[:4] != "skip":
                 paths.add(path)
     flush()
     return paths, blocks
 
 
+def _size(blocks: list[Block]) -> int:
+    return sum(len(b.text) for b in blocks)
+
+
 def main_text(page: str | None, template: Set[int] = frozenset()) -> str:
     """The article of a page: its blocks in order, one on each line.
 
-    Blocks of the article element count, or else those of the main region, or
-    else all outside skipped regions whose text is mostly not links. Texts of
-    the host's ``template`` are left out; where they would be most of the
-    article, the pages are copies of one another and they stay.
+    Blocks of the article element count, or those of the main part if most of
+    it is outside its articles. Without either, all blocks outside skipped
+    regions count but list items that are only links, or those of an article
+    that only its name hides, if they are more. Texts of the host's
+    ``template`` are left out unless nothing else is there, as on copies of
+    one page.
     """
     _, blocks = parse(page)
-    for region in ("article", "main", ""):
-        chosen = [b for b in blocks if b.region == region and (region or 2 * b.linked <= len(b.text))]
-        if chosen:
-            break
-    if template:
-        own = [b for b in chosen if _key(b.path, b.text) not in template]
-        if 2 * sum(len(b.text) for b in own) > sum(len(b.text) for b in chosen):
-            chosen = own
-    return "\n".join(b.text for b in chosen)
+    article, main = ([b for b in blocks if kind in b.region] for kind in ("article", "main"))
+    chosen = article if 2 * _size(article) >= _size(main) else main
+    if not chosen:
+        free, hidden = ([b for b in blocks if b.region == kind and not b.link_item] for kind in ("", "hidden"))
+        chosen = free if _size(free) >= _size(hidden) else hidden
+    own = [b for b in chosen if _key(b.path, b.text) not in template]
+    return "\n".join(b.text for b in own or chosen)
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +228,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
             paths, blocks = parse(page.as_py())
             found.update((host, path, None) for path in paths)
-            found.update({(host, b.path, _key(b.path, b.text)) for b in blocks if b.region != "skip"})
+            found.update({(host, b.path, _key(b.path, b.text)) for b in blocks if b.region[:4] != "skip"})
         hosts, paths, texts = zip(*found, strict=True) if found else ((), (), ())
         yield pa.RecordBatch.from_arrays(
             [pa.array(hosts, pa.string()), pa.array(paths, pa.int64()), pa.array(texts, pa.int64()), pa.array(found.values(), pa.int64())],
@@ -209,17 +237,17 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def host_templates(pages: DataFrame) -> DataFrame:
     """The template of each host from columns host and html: the keys of the
-    texts that at least 70% of its pages with a path have there, given five
+    texts that at least 70% of its pages with a path have there, given three
     such pages.
 
-    Every page counts. Of the texts, only those on four pages or more, the
+    Every page counts. Of the texts, only those on three pages or more, the
     fewest that can be template, are compared with the pages of their path.
     """
     spark, schema = pages.sparkSession, "host string, path long, text long, pages long"
     stored = run_dir(spark, "page_counts")
-    pages.mapInArrow(_counts, schema).groupBy("host", "path", "text").agg(F.sum("pages").alias("pages")).where("pages >= 4").write.parquet(stored)
+    pages.mapInArrow(_counts, schema).groupBy("host", "path", "text").agg(F.sum("pages").alias("pages")).where("pages >= 3").write.parquet(stored)
     counts = spark.read.schema(schema).parquet(stored)
-    paths = counts.where("text IS NULL AND pages >= 5").select("host", "path", F.col("pages").alias("all_pages"))
+    paths = counts.where("text IS NULL").select("host", "path", F.col("pages").alias("all_pages"))
     return (counts.where("text IS NOT NULL").join(paths, ["host", "path"]).where("10 * pages >= 7 * all_pages")
             .groupBy("host").agg(F.collect_list("text").alias("template")))
 

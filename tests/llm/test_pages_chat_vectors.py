@@ -1,4 +1,6 @@
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from faultline.llm import chat, pages, vectors
 
@@ -31,6 +33,27 @@ def test_page_numbers_in_names_do_not_hide_the_template(spark):
     assert {r["page_id"]: r["text"] for r in found} == {i: f"The text of page {i} stands here" for i in range(20)}
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="single no-sidebar"><article><p>Text</article>', '<html class="js cookies"><body><p>Text',
+    '<body><article class="post comments-closed"><p>Text</article>', '<article data-class="menu"><p>Text</article>',
+    '<main><p>Text</p><article class="card">Hm</article><div class="site-footer">End</div></main>',
+    '<div class="social wrapper"><article><p>Text</article></div><p>Up', '<p>Text</p><div id="comments"><article>No</article></div>',
+    '<ul><li><a href="/">Home</a></ul><p><a href="/x">Text</a>', '<div class="cookie-notice">We</div><div class="has-sidebar">Text</div>'])
+def test_names_hide_no_article(page):
+    """Pages made up for the test."""
+    assert pages.main_text(page).split("\n")[0] == "Text" and "End" not in pages.main_text(page)
+
+
+@pytest.mark.parametrize("n", [3, 4, 20])
+def test_notices_on_small_hosts_and_short_pages(spark, n):
+    """Pages made up for the test: a long notice and one short paragraph; copies keep their text."""
+    notice = "<p>" + "This notice is on every page of the host. " * 5
+    rows = [(i, f"https://a.example/{i}", f"<article>{notice}<p>Own {i}</article>") for i in range(n)]
+    rows += [(100 + i, f"https://b.example/{i}", "<article><p>A copy</article>") for i in range(n)]
+    found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("host", F.lit(1))).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"Own {i}" if i < 100 else "A copy" for i, _, _ in rows}
+
+
 def test_regions_in_deep_markup():
     deep = "<div>" * 70
     assert pages.main_text(deep + "<p>Text</p><nav>Menu</nav>") == "Text"
