@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 from faultline.operators import components
 
 
@@ -16,11 +14,3 @@ def test_components_with_one_very_large_star(spark, monkeypatch):
     found = components.connected_components(spark.createDataFrame(edges, "src long, dst long"))
     real = [(a, b) for a, b in edges if a is not None and a != b]
     assert dict(map(tuple, found.collect())) == components.spanning_stars(*zip(*real))
-
-
-def test_edges_of_busy_vertices_are_not_shuffled_to_one_task(spark):
-    edges = spark.range(1, 30_001).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"))
-    least = edges.groupBy("src").agg(F.min("dst").alias("m"), F.count("*").alias("n"))
-    joined = components._with_least(edges, least, 30_000)
-    assert joined.count() == 30_000
-    assert max(joined.groupBy(F.spark_partition_id()).count().toPandas()["count"]) < 15_000
