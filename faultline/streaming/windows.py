@@ -38,3 +38,9 @@ def start_event_time_counts(records_stream: DataFrame, path: str, checkpoint: st
          .format("parquet").option("path", path).option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="60 seconds")
     return w.start()
+
+
+def dropped_as_late(query) -> int:
+    """Log objects that the query dropped for being behind the watermark, over
+    the micro-batches whose progress it still holds (the last 100 by default)."""
+    return sum(state.numRowsDroppedByWatermark for done in query.recentProgress for state in done.stateOperators)

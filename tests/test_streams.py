@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from faultline.operators.summary import batch_summary
 from faultline.sources import feed, logs, stores
-from faultline.streaming import aggregate, batches, monitor, novelty
+from faultline.streaming import aggregate, batches, monitor, novelty, windows
 from tests.helpers import feed_rows, same_rows
 
 
@@ -133,3 +133,19 @@ def test_micro_batch_reads_and_writes_only_its_groups(spark, scratch_dir):
     plan = again._jdf.queryExecution().executedPlan().toString()
     filters = [line for line in plan.splitlines() if "PartitionFilters" in line]
     assert files and any("stage_group" in f.split("PartitionFilters")[1].split("]")[0] and "= 0" in f for f in filters)
+
+
+def test_event_time_windows_drop_and_count_late_records(spark, scratch_dir):
+    """Records made up for the test, in files in time order: offset 2 comes
+    again in time, and offset 4 belongs to a window long closed."""
+    hours = [0, 0, 2, 2, 0, 6]
+    rows = feed_rows(spark, [json.dumps({"stack_trace_01": "E", "timestamp": f"2026-11-02T0{h}:03:00Z"}) for h in hours])
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    for k, offsets in enumerate([(0, 1), (2,), (2, 3), (4, 5), (5,)]):
+        rows.where(F.col("offset").isin(*offsets)).coalesce(1).write.parquet(f"{src}/{k}")
+    stream = feed.read_feed_stream(spark, "app-logs", source="parquet", path=f"{src}/*", max_files_per_trigger=1)
+    query = windows.start_event_time_counts(stream, out, os.path.join(scratch_dir, "checkpoint"))
+    query.awaitTermination()
+    found = spark.read.parquet(out).selectExpr("hour(window_start)", "objects", "Number").collect()
+    assert sorted(map(tuple, found)) == [(0, 2, 2), (2, 2, 2)]
+    assert windows.dropped_as_late(query) == 1
