@@ -11,7 +11,7 @@ import decimal
 from collections import Counter
 from pathlib import Path
 
-TABLES = ["log_feed", "monitor_feed", "failure_summaries", "alert_outbox", "alert_targets"]
+TABLES = ["log_feed", "monitor_feed", "failure_summaries", "alert_outbox", "alert_targets", "consumer_commits"]
 
 
 def _norm(v, digits: int):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.time import seconds_between, stamp_to_ntz
 from faultline.operators.feed_reports import strip_ws
-from faultline.schema import DETECTORS, FRAMES
+from faultline.schema import DETECTORS, FRAMES, MIN_FREQUENT_COUNT
 from faultline.sources.outbox import CONTENT
 
 INTEGRITY_CHECKS = [
@@ -160,3 +160,30 @@ def alert_recipient_fanout(outbox: DataFrame, targets: DataFrame) -> DataFrame:
         "first_alert_id", "detector", "message", "batch_ids", "first_sent_at", "deliveries", "reached",
         names(lambda t: (t["since"] <= F.col("first_sent_at")) & ~F.array_contains("reached", t["r"])).alias("missed"),
         names(lambda t: ~t["active"]).alias("inactive"))
+
+
+def alert_completeness(outbox: DataFrame, summary: DataFrame, min_count: int = MIN_FREQUENT_COUNT) -> DataFrame:
+    """Per triage digest (body and set of batches): the items it states and
+    lists, and the frequent failures of its batches that its body does not name.
+
+    A failure is named if its exception line occurs in the body. Bodies are long,
+    so each is held against the distinct exception lines of its batches, and
+    joined to those alone.
+    """
+    batch_set = F.array_sort(F.array_distinct(F.filter("batch_ids", lambda b: b.isNotNull())))
+    digests = (outbox.where((F.col("detector") == "triage") & F.col("batch_ids").isNotNull())
+               .groupBy("message", batch_set.alias("batch_ids"))
+               .agg(F.min(F.struct("alert_id", "n_items")).alias("first"))
+               .select(F.col("first.alert_id").alias("first_alert_id"), F.col("first.n_items").alias("stated_items"), "message", "batch_ids"))
+    frequent = summary.distinct().where(F.col("Number") >= min_count).select("batch_id", "stack_trace_01")
+    lines = (digests.select("first_alert_id", F.explode("batch_ids").alias("batch_id")).join(frequent, "batch_id")
+             .groupBy("first_alert_id", "stack_trace_01").agg(F.count("*").alias("n")))
+    unnamed = ~F.coalesce(F.contains("message", "stack_trace_01"), F.lit(False))
+    found = lines.join(digests.select("first_alert_id", "message"), "first_alert_id").groupBy("first_alert_id").agg(
+        F.sum("n").alias("frequent_failures"), F.sum(F.when(unnamed, F.col("n")).otherwise(0)).alias("unnamed_failures"),
+        F.array_sort(F.collect_set(F.when(unnamed, F.col("stack_trace_01")))).alias("unnamed_exceptions"))
+    listed = F.size(F.split("message", r"\r\r\[", -1)) - 1
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return digests.join(found, "first_alert_id", "left").select(
+        "first_alert_id", "stated_items", F.coalesce(listed, F.lit(0)).cast("bigint").alias("listed_items"), number("frequent_failures"),
+        number("unnamed_failures"), F.coalesce("unnamed_exceptions", F.array().cast("array<string>")).alias("unnamed_exceptions"))

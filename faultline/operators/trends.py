@@ -89,3 +89,24 @@ def marker_failure_impact(objects: DataFrame, monitor: DataFrame, text: str = MA
     return (per.withColumn("marked_rate", F.col("marked_objects") / number(True))
             .withColumn("unmarked_rate", F.col("unmarked_objects") / number(False))
             .withColumn("lift", F.col("marked_rate") / F.nullif("unmarked_rate", F.lit(0.0))))
+
+
+def co_failing_exceptions(objects: DataFrame, seconds: int = AGGREGATE_INTERVAL_SECONDS) -> DataFrame:
+    """Pairs of exception classes that fail in the same batches: the batches of
+    each and of both, and ``lift``, above 1 if they meet more often than chance.
+
+    Pairs are formed of the distinct classes of a batch, of which there are few
+    however many failures it has.
+    """
+    seen = objects.select(tf.batch_id("timestamp", seconds).alias("batch_id"),
+                          exception_class(F.col("stack_trace_01")).alias("exception_class")).distinct()
+    total = seen.agg(F.count_distinct("batch_id"))
+    classes = seen.where(F.col("exception_class").isNotNull())
+    per = classes.groupBy("exception_class").agg(F.count("*").alias("n"))
+    named = lambda rows, side, *n: rows.select(*[c for c in rows.columns if c not in ("exception_class", "n")],
+                                               F.col("exception_class").alias(f"class_{side}"), *(F.col(c).alias(f"batches_{side}") for c in n))
+    both = (named(classes, "a").join(named(classes, "b"), "batch_id").where("class_a < class_b")
+            .groupBy("class_a", "class_b").agg(F.count("*").alias("batches_both")))
+    return (both.join(named(per, "a", "n"), "class_a").join(named(per, "b", "n"), "class_b")
+            .select("class_a", "class_b", "batches_a", "batches_b", "batches_both",
+                    (F.col("batches_both") * total.scalar() / (F.col("batches_a") * F.col("batches_b"))).alias("lift")))

@@ -175,3 +175,8 @@ def marker_failure_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exception classes in batches with and without an experiment marker."""
     return trends.marker_failure_impact(_objects(spark, tables_dir, ["stack_trace_01"]),
                                         read_table(spark, tables_dir, "monitor_feed"))
+
+
+def co_failing_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exception classes that fail in the same batches, and how much more often than chance."""
+    return trends.co_failing_exceptions(_objects(spark, tables_dir, ["stack_trace_01"]))

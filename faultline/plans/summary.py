@@ -13,7 +13,7 @@ from faultline.functions.text import analysis_text as analysis_text_col
 from faultline.functions.text import display_text as display_text_col
 from faultline.functions.text import split_dotted as split_dotted_col
 from faultline.functions.text import tokenize
-from faultline.operators import alerts, audits, families, features, history, summary as ops
+from faultline.operators import alerts, archive, audits, families, features, history, summary as ops
 from faultline.schema import NUM_FEATURES, SUMMARY_STORE_COLUMNS
 from faultline.sources import outbox as ob
 from faultline.sources import stores
@@ -215,3 +215,18 @@ def failure_family_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored failures merged over traces that differ by one caller frame, with
     the batches in which only the whole family is frequent."""
     return families.failure_families(_summary(spark, tables_dir))
+
+
+def alert_completeness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per triage digest: the frequent failures of its batches that it does not name."""
+    return audits.alert_completeness(_outbox(spark, tables_dir), _summary(spark, tables_dir))
+
+
+def summary_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summaries that both detectors have alerted on, moved to a daily archive;
+    the others go to a new summary store."""
+    from faultline.session import run_dir
+
+    root = run_dir(spark, "summary_archive")
+    archive.archive_summaries(spark, _summary(spark, tables_dir), _outbox(spark, tables_dir), f"{root}/archive", f"{root}/store")
+    return archive.read_archive(spark, f"{root}/archive")
