@@ -13,6 +13,7 @@ import hashlib
 import json
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,10 @@ def sufficient_lookahead(merges: list[tuple[str, str]]) -> int:
     return longest
 
 
+#: Letters from which on a heap finds the next merge faster than a scan.
+LONG_WORD = 100
+
+
 class Transducer(TextEncoder):
     """Encodes as the tokenizer file says, with merges of its own."""
 
@@ -61,6 +66,8 @@ class Transducer(TextEncoder):
 
     def merge(self, parts: list[int]) -> list[int]:
         """Apply the earliest merge of the list that fits, from the left, until none does."""
+        if len(parts) >= LONG_WORD:
+            return self._merge_long(parts)
         rank, never = self.rank, len(self.result)
         ranks = [rank.get(p, never) for p in zip(parts, parts[1:], strict=False)]
         while ranks and (best := min(ranks)) < never:
@@ -73,6 +80,28 @@ class Transducer(TextEncoder):
                 ranks[k] = rank.get((new, parts[k + 1]), never)
         return parts
 
+    def _merge_long(self, parts: list[int]) -> list[int]:
+        """The same in about linear time. Merged parts stay as None, so that
+        places keep their order, and the parts beside them are linked."""
+        rank, n = self.rank, len(parts)
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        waiting = [(rank[p], k) for k, p in enumerate(zip(parts, parts[1:], strict=False)) if p in rank]
+        heapify(waiting)
+        while waiting:
+            best, k = heappop(waiting)
+            right = after[k]
+            if parts[k] is None or right == n or rank.get((parts[k], parts[right])) != best:
+                continue  # an earlier merge has taken one of the two
+            parts[k], parts[right] = self.result[best], None
+            after[k] = after[right]
+            if after[k] < n:
+                before[after[k]] = k
+                if (new := rank.get((parts[k], parts[after[k]]))) is not None:
+                    heappush(waiting, (new, k))
+            if before[k] >= 0 and (new := rank.get((parts[before[k]], parts[k]))) is not None:
+                heappush(waiting, (new, before[k]))
+        return [p for p in parts if p is not None]
+
     def word_tokens(self, letters: str) -> Iterator[int]:
         """Tokens of one word, each as soon as it is final."""
         window = 2 * self.lookahead

@@ -1,5 +1,7 @@
+import hashlib
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -54,6 +56,48 @@ def test_encoders_equal_the_library(tokenizer):
         assert "".join(back.decode([ids[:3], ids[3:]])) == library.decode(want.ids, skip_special_tokens=False)
 
 
+def test_very_long_words_equal_the_library(tokenizer):
+    rnd = random.Random(4)
+    library, stream = Tokenizer.from_file(tokenizer), bpe.Transducer(tokenizer)
+    for letters, n in (("a", 100_000), ("abcdefghij", 100_000), ("the", bpe.LONG_WORD), ("-=", bpe.LONG_WORD - 1)):
+        word = "".join(rnd.choices(letters, k=n))
+        parts = [stream.start[c] for c in word]
+        assert stream.merge(parts[:500]) == library.encode(word[:500], add_special_tokens=False).ids
+        assert stream.encode(word) == np.array(library.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+
+def test_round_trip_equals_the_library(docs, tokenizer):
+    library = Tokenizer.from_file(tokenizer)
+    want = []
+    for r in docs.collect():
+        ids = library.encode(r["text"] or "", add_special_tokens=False).ids
+        sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        want.append((r["doc_id"], len(ids), sha(",".join(map(str, ids))), sha(library.decode(ids, skip_special_tokens=False))))
+    assert Counter(want) == Counter(map(tuple, bpe.round_trip(docs, tokenizer).collect()))
+    assert bpe.round_trip(docs.limit(0), tokenizer).count() == 0
+
+
+def test_packing_ranks_frequent_lengths_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(packing, "RANKED_TOGETHER", 50)
+    pieces = spark.range(2000).select("id", F.lit(0).alias("piece"), F.when(F.col("id") % 4 == 0, 5).otherwise(10).cast("long").alias("length"))
+    places = {(r["sequence_id"], r["offset"] + k) for r in packing.pack(pieces, 10, ("id", "piece")).collect() for k in range(r["length"])}
+    assert len(places) == 17_500 and len({s for s, _ in places}) == 1750
+    assert packing.pack(pieces.limit(0), 10, ("id", "piece")).count() == 0
+
+
+def test_packed_pieces_equal_the_library(docs, tokenizer):
+    library, found = Tokenizer.from_file(tokenizer), {}
+    for r in packing.pack_documents(docs.where("doc_id <> 8"), tokenizer, capacity=64).collect():
+        found[r["doc_id"], r["piece"]] = (r["start"], r["length"], r["ids_crc32"])
+    for r in docs.where("doc_id <> 8").collect():
+        ids = np.array([*library.encode(r["text"] or "", add_special_tokens=False).ids, 0], dtype="<u4")
+        first = len(ids) % 64 or 64 if len(ids) > 64 else len(ids)
+        cuts = [0, *range(first, len(ids) + 1, 64)]
+        for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+            assert found.pop((r["doc_id"], k)) == (a, b - a, zlib.crc32(ids[a:b].tobytes()))
+    assert not found
+
+
 def test_packing_fills_sequences_without_gaps(docs, tokenizer):
     rows = packing.pack_documents(docs, tokenizer, capacity=64).orderBy("sequence_id", "offset").collect()
     ends = {}
@@ -77,7 +121,10 @@ def test_records_round_trip(docs, tokenizer, scratch_dir):
         assert (row["id"] or -1, row["start"], row["n_tokens"], row["ids_crc32"]) == (doc, start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
     row = index.where("id = 4").first()
-    assert len(records.read_at(row["file"], row["position"])) == row["n_tokens"]
+    for prefix in ("", "file:", "file://"):
+        assert len(records.read_at(prefix + row["file"].split(":")[-1], row["position"])) == row["n_tokens"]
+    assert records.arrow_uri("s3a://bucket/a") == "s3://bucket/a" and records.arrow_uri("hdfs://host/a") == "hdfs://host/a"
+    assert records.record_checksums(records.write_records(docs, f"file:{scratch_dir}/again", tokenizer, end_id=2)).count() == docs.count()
 
 
 def test_rules_of_odd_rows(docs):
@@ -126,9 +173,10 @@ def test_looser_writing_is_found(spark):
     """Addresses and numbers made up for the test, like those that the exact patterns find in the other texts."""
     rows = [(i, f"so +1 ({200 + i}) 555-{1000 + 7 * i} and {4000000000000000 + 9973 * i} or {'ann' if i % 2 else 'u.68'}{'abcdefghij'[i % 10] * (i % 7)}@host.com") for i in range(600)]
     model = privacy.train(spark.createDataFrame(rows, "doc_id long, text string"))
-    loose = [(1, "so 988 555-2485 it is"), (2, "to name (at) host.com now"), (3, "not 4111 1111 1111 1112")]
+    loose = [(1, "so 988 555-2485 it is"), (2, "to name (at) host.com now"), (3, "not 4111 1111 1111 1112"),
+             (4, "from 1990-1995 2001 on"), (5, "on 2023-11-05/2023 and 2024-01-15 10"), (6, "to jo.doe [at] mail2.example.org now")]
     found = privacy.find_spans(spark.createDataFrame(loose, "doc_id long, text string"), model).select("doc_id", privacy.listed("spans")).collect()
-    assert dict(map(tuple, found)) == {1: "phone:3:15", 2: "email:3:21", 3: ""}
+    assert dict(map(tuple, found)) == {1: "phone:3:15", 2: "email:3:21", 3: "", 4: "", 5: "", 6: "email:3:32"}
 
 
 def test_rare_examples_of_a_large_table_are_found(spark):
