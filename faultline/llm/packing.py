@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from faultline.llm.tokens import text_encoder
 
-#: Parts that the pieces of one length are ranked in.
-RANK_BLOCKS = 64
+#: About how many pieces of one length are ranked together.
+RANKED_TOGETHER = 20_000
 PIECE_SCHEMA = "id long, piece int, start long, length long, ids binary"
 
 
@@ -98,13 +98,13 @@ def pack(pieces: DataFrame, capacity: int = 2048, order: tuple[str, ...] = ("id"
     """
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most capacity rows
     plan = plan_slots(counts, capacity)
-    block = F.pmod(F.xxhash64(*order), F.lit(RANK_BLOCKS))
-    blocked = pieces.withColumn("_block", block)
+    blocks = F.lit([1 + counts.get(length, 0) // RANKED_TOGETHER for length in range(capacity + 1)])
+    blocked = pieces.withColumn("_block", F.pmod(F.xxhash64(*order), F.get(blocks, F.col("length").cast("int"))))
     before = (blocked.groupBy("length", "_block").count()
               .withColumn("_before", F.sum("count").over(Window.partitionBy("length").orderBy("_block")) - F.col("count"))
               .drop("count"))
     ranked = (blocked.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_block").orderBy(*order)))
-              .join(F.broadcast(before), ["length", "_block"])  # at most capacity * RANK_BLOCKS rows
+              .join(before, ["length", "_block"])
               .withColumn("_rank", F.col("_rank") + F.col("_before") - 1))
     keys = (plan["length"].to_numpy() << 44) + plan["rank"].to_numpy()
     first, each, sequence, offset = (plan[c].to_numpy() for c in ("rank", "each", "sequence", "offset"))
