@@ -9,6 +9,7 @@ can be read in any order.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 import zlib
@@ -54,14 +55,22 @@ def read_frame(file) -> bytes | None:
     return payload
 
 
+def arrow_uri(path: str) -> str:
+    """A path as Spark writes it, in the form that Arrow reads: local ones with
+    ``file://`` before them, and ``s3://`` for the names of Hadoop's S3 clients."""
+    if re.match("s3[an]://", path):
+        return f"s3{path[3:]}"
+    return path if "://" in path else f"file://{path.removeprefix('file:')}"
+
+
 def _open(path: str, mode: str):
-    store, inner = fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
+    store, inner = fs.FileSystem.from_uri(arrow_uri(path))
     return store.open_input_stream(inner, buffer_size=1 << 20) if mode == "r" else store.open_output_stream(inner)
 
 
 def read_at(path: str, position: int) -> np.ndarray:
     """The ids of one record, found by its place in the index."""
-    store, inner = fs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
+    store, inner = fs.FileSystem.from_uri(arrow_uri(path))
     with store.open_input_file(inner) as file:
         width = file.read(5)[4]
         file.seek(position)
