@@ -41,7 +41,7 @@ TRIGGERS = {
 }
 #: Words that often stand before personal data.
 CONTEXT = r"(?i)\b(?:tel|phone|call|mobile|cell|fax|mail|e-mail|contact|card|visa|ip|host|address)\b[^\p{L}]*$"
-FEATURES = ("digits", "chars", "groups", "longest", "separators", "plus", "brackets", "at", "luhn", "context")
+FEATURES = ("digits", "chars", "groups", "longest", "separators", "plus", "brackets", "at", "luhn", "context", "years")
 CONTEXT_CHARS = 24
 SPAN = "struct<start:int,kind:int,stop:int>"
 
@@ -115,7 +115,8 @@ def _features(match: Column, before: Column) -> list[Column]:
     return [c.cast("double").alias(n) for n, c in zip(FEATURES, (
         F.length(_digits(match)), F.length(match), F.size(groups), F.coalesce(F.array_max(F.transform(groups, F.length)), F.lit(0)),
         F.length(F.regexp_replace(match, r"[^\x20./-]", "")), match.contains("+"), match.contains("("), match.rlike("@|(?i)[(\\[]at"),
-        _luhn(match), before.rlike(CONTEXT)), strict=True)]
+        _luhn(match), before.rlike(CONTEXT),
+        F.size(F.regexp_extract_all(match, F.lit("(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])"), F.lit(0)))), strict=True)]
 
 
 def _tree(lines: list[str]):
@@ -168,7 +169,7 @@ def train(docs: DataFrame, text_col: str = "text", precision: float = 0.99, fit_
 
     True spans, also in looser writing, are examples of personal data, except
     ip addresses, which are never proposed. The counterexamples are numbers of the same look that cannot be: parts of
-    true spans, and card numbers with a wrong last digit. Parts that still are
+    true spans, card numbers with a wrong last digit, and dates and years. Parts that still are
     a whole phone number or have the sign of an address are left out. A fifth of the
     examples, by hash, sets for each kind of proposal the lowest threshold with
     at least ``precision``. Without examples of either label nothing is proposed.
@@ -188,8 +189,14 @@ def train(docs: DataFrame, text_col: str = "text", precision: float = 0.99, fit_
     in_fours = lambda text: F.regexp_replace(_digits(text), "(.{4})(?=.)", "$1/")
     loose = (F.when(F.col("kind") == "phone", F.regexp_replace(national, "[()]", "")).when(F.col("kind") == "email", F.regexp_replace(F.regexp_replace(match, r"\.?[0-9]+", ""), "@", " (at) "))
              .otherwise(in_fours(match)))
+    # a date of the years from 1960 to 2041 for each number, by its hash
+    date = F.when(F.col("kind") != "email", F.date_add(F.lit("1960-01-01").cast("date"), F.pmod(F.hash("match"), F.lit(30_000))))
+    year = lambda more: F.date_format(F.date_add(date, 365 * more), "yyyy")
+    dates = [F.concat(F.date_format(date, form), F.lit(" "), F.date_format(date, "dd")) for form in ("yyyy-MM-dd", "dd/MM/yyyy")]
+    dates += [F.concat_ws("-", date, year(1)), F.concat(year(0), F.lit("-"), year(5), F.lit(" "), year(9))]
     rows = spans.where("kind <> 'ip'").select("kind", "before", F.explode(F.array(
         example(match, 1.0), example(national, 1.0), example(loose, 1.0),
+        example(F.when(F.col("kind") == "email", F.replace(match, F.lit("@"), F.lit(" [at] "))), 1.0), *(example(d, 0.0) for d in dates),
         example(F.substring(match, F.lit(1), (n / 2).cast("int")), 0.0), example(F.substring(match, (n / 3).cast("int"), n), 0.0),
         example(F.when(F.col("kind") == "card", wrong).otherwise(F.substring(match, F.lit(1), n - 3)), 0.0),
         example(F.when(F.col("kind") == "card", in_fours(wrong)), 0.0))).alias("e"))
