@@ -19,6 +19,8 @@ def preamble(n) -> "F.Column":
     return F.concat(F.lit(head), F.col(n).cast("string") if isinstance(n, str) else n.cast("string"), F.lit(tail))
 
 
+#: Numbered items that are joined together before the whole body is.
+ITEMS_TOGETHER = 1000
 #: What orders the items of an alert: section, batch or cluster, then text.
 ITEM_ORDER = ("part", "place", "text")
 
@@ -58,11 +60,16 @@ def alert_items(frequent: DataFrame, representatives: DataFrame | None) -> DataF
 def alert_digest(items: DataFrame, text: str = "text", order: tuple[str, ...] = ("item_no",)) -> DataFrame:
     """One row: n_items and the body, a preamble stating the count followed by
     ``\\r\\r[text]`` for each item in order. No items gives count 0 and the
-    preamble alone."""
-    agg = items.agg(
-        F.count("*").alias("n_items"),
-        F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order], F.col(text).alias("_t")))).alias("_l"))
-    body = F.concat(preamble(F.col("n_items")),
-                    F.coalesce(F.array_join(F.transform("_l", lambda x: F.concat(F.lit("\r\r["), x["_t"], F.lit("]"))), ""),
-                               F.lit("")))
-    return agg.select(F.col("n_items").cast("bigint").alias("n_items"), body.alias("body"))
+    preamble alone.
+
+    Items are put in order and joined in parts, by all columns of ``order`` but
+    the last, or by blocks of a single number; the body joins the parts.
+    """
+    *keys, last = (F.col(c) for c in order)
+    keys = keys or [F.floor(last / ITEMS_TOGETHER)]
+    names = [f"_k{i}" for i in range(len(keys))]
+    item = F.struct(last.alias("_o"), F.concat(F.lit("\r\r["), F.col(text), F.lit("]")).alias("_t"))
+    parts = items.groupBy(*(k.alias(n) for k, n in zip(keys, names, strict=True))).agg(
+        F.count("*").alias("_n"), F.array_join(F.array_sort(F.collect_list(item))["_t"], "").alias("_part"))
+    whole = parts.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n_items"), F.array_sort(F.collect_list(F.struct(*names, "_part")))["_part"].alias("_parts"))
+    return whole.select("n_items", F.concat(preamble(F.col("n_items")), F.array_join("_parts", "")).alias("body"))
