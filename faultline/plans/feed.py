@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.operators import feed_reports as fr
-from faultline.operators import trends
+from faultline.operators import context, trends
 from faultline.schema import AGGREGATE_INTERVAL_SECONDS, LOG_FIELDS, SIGNATURE
 from faultline.sources import feed, logs
 from faultline.sources.tables import read_table
@@ -180,3 +180,8 @@ def marker_failure_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def co_failing_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exception classes that fail in the same batches, and how much more often than chance."""
     return trends.co_failing_exceptions(_objects(spark, tables_dir, ["stack_trace_01"]))
+
+
+def first_failure_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What its service logged just before each failure signature first occurred."""
+    return context.first_failure_context(_objects(spark, tables_dir, keep=("topic", "partition", "offset", "timestamp", "key")))

@@ -13,7 +13,7 @@ from faultline.functions.text import analysis_text as analysis_text_col
 from faultline.functions.text import display_text as display_text_col
 from faultline.functions.text import split_dotted as split_dotted_col
 from faultline.functions.text import tokenize
-from faultline.operators import alerts, archive, audits, families, features, history, summary as ops
+from faultline.operators import alerts, archive, audits, families, features, history, known, summary as ops
 from faultline.schema import NUM_FEATURES, SUMMARY_STORE_COLUMNS
 from faultline.sources import outbox as ob
 from faultline.sources import stores
@@ -230,3 +230,8 @@ def summary_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "summary_archive")
     archive.archive_summaries(spark, _summary(spark, tables_dir), _outbox(spark, tables_dir), f"{root}/archive", f"{root}/store")
     return archive.read_archive(spark, f"{root}/archive")
+
+
+def known_failure_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each failure awaiting triage, the most similar one already alerted on."""
+    return known.known_failures(_summary(spark, tables_dir), _outbox(spark, tables_dir))
