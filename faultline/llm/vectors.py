@@ -22,6 +22,8 @@ from faultline.operators.components import connected_components, spanning_stars
 SHARD_ROWS, QUERY_ROWS, LEAST_SHARDS = 100_000, 25_000, 4
 #: Share of audit probes that a graph must find.
 RECALL = 0.995
+#: Numbers that a search gathers at once at most, unless a single query needs more.
+GATHERED = 4_000_000
 
 
 class SmallWorld:
@@ -40,7 +42,7 @@ class SmallWorld:
         self.top = sizes.pop()
         for size in reversed(sizes):
             self._add_layer(size, beam)
-        self.beam = beam
+        self.beam, self.whole = beam, False
 
     def _add_layer(self, size: int, beam: int) -> None:
         layer = np.full((size, 2 * self.links), self.n, dtype=np.int32)
@@ -123,7 +125,11 @@ class SmallWorld:
             new[:, 1:][new[:, 1:] == new[:, :-1]] = none
             new[seen[act, spot(new)]] = none
             seen[act, spot(new)] = True
-            gain = np.where(new < none, np.einsum("qd,qkd->qk", q[active], self.x[new]), -2)
+            gain = np.empty(new.shape, dtype=np.float32)
+            part = max(1, GATHERED // (new.shape[1] * q.shape[1]))
+            for a in range(0, len(active), part):
+                gain[a:a + part] = np.einsum("qd,qkd->qk", q[active[a:a + part]], self.x[new[a:a + part]])
+            gain[new == none] = -2
             all_near = np.hstack([near[active], gain])
             order = np.argsort(-all_near, axis=1)[:, :ids.shape[1]]
             near[active] = np.take_along_axis(all_near, order, 1)
@@ -142,7 +148,8 @@ class SmallWorld:
 
     def audit(self, cosine: float, probes: int = 1000) -> float:
         """Widen the beam until probes at ``cosine`` from known vectors find
-        these, and return their share. A beam as wide as the graph finds all."""
+        these, and return their share. If a beam of an eighth of the graph still
+        misses too many, all queries are compared with the whole graph."""
         random = np.random.default_rng(5)
         known = random.integers(0, self.n, probes)
         side = random.standard_normal((probes, self.x.shape[1])).astype(np.float32)
@@ -153,13 +160,28 @@ class SmallWorld:
             hits = [self.within(probe[a:a + 256], cosine - 1e-3) for a in range(0, probes, 256)]
             found = {(a * 256 + r, i) for a, (rows, ids) in enumerate(hits) for r, i in zip(rows.tolist(), ids.tolist(), strict=True)}
             recall = sum((k, i) in found for k, i in enumerate(known.tolist())) / probes
-            if recall >= RECALL or self.beam >= self.n:
+            if recall >= RECALL or self.whole:
                 return recall
+            self.whole = 8 * self.beam >= self.n
             self.beam *= 2
 
+    def _compare(self, q: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+        """What ``within`` returns, by comparing all vectors."""
+        part = max(1, GATHERED // self.n)
+        hits = [np.nonzero(q[a:a + part] @ self.x[:self.n].T >= cosine) for a in range(0, len(q), part)]
+        return (np.concatenate([r + k * part for k, (r, _) in enumerate(hits)] or [np.zeros(0, int)]),
+                np.concatenate([i for _, i in hits] or [np.zeros(0, int)]))
+
     def within(self, q: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
         """Rows of ``q`` and ids of vectors at least that close, for every
-        query with a beam wide enough to reach below ``cosine``."""
+        query with a beam wide enough to reach below ``cosine``.
+
+        Queries in a crowd, whose wider beam would follow as many links as there
+        are vectors, are compared with all of them, which is faster and misses
+        none.
+        """
+        if self.whole:
+            return self._compare(q, cosine)
         rows, found, left, beam = [], [], np.arange(len(q)), self.beam
         while len(left):
             ids, near = self.search(q[left], min(beam, self.n))
@@ -168,6 +190,11 @@ class SmallWorld:
             rows.append(left[r])
             found.append(ids[r, c])
             left, beam = left[full], beam * 4
+            if 2 * self.links * beam >= self.n:
+                r, ids = self._compare(q[left], cosine)
+                rows.append(left[r])
+                found.append(ids)
+                break
         return np.concatenate(rows or [np.zeros(0, int)]), np.concatenate(found or [np.zeros(0, int)])
 
 

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -88,3 +90,38 @@ def test_vector_links_equal_brute_force(spark):
     assert got.sum() >= 0.99 * want.sum() and (got <= want).all()
     assert found[2049]["component_id"] == 5 and all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(9000, 9005))
     assert found[None]["component_id"] is None
+
+
+def test_a_crowd_of_near_copies_is_found_whole_within_bounded_memory():
+    """Every link of the crowd is found; vectors outside it are found as often as the audit asks."""
+    draw = np.random.default_rng(4)
+    x = np.vstack([draw.standard_normal(64) + 0.02 * draw.standard_normal((4000, 64)), draw.standard_normal((2000, 64))])
+    x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
+    order = draw.permutation(len(x))
+    graph = vectors.SmallWorld(x[order])
+    assert graph.audit(0.95) >= vectors.RECALL and not graph.whole
+
+    def pairs(queries):
+        rows, found = graph.within(queries, 0.95)
+        wanted = np.nonzero(queries @ x.T >= 0.95)
+        return set(zip(rows.tolist(), order[found].tolist(), strict=True)), set(zip(*(w.tolist() for w in wanted), strict=True))
+
+    tracemalloc.start()
+    try:
+        graph.within(x[3744:4000], 0.95)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    got, wanted = pairs(x[3744:4000])
+    assert got == wanted and len(got) == 256 * 4000 and peak < 200_000_000
+    got, wanted = pairs(x[4000:])
+    assert got <= wanted and len(got) >= vectors.RECALL * len(wanted)
+
+
+def test_a_graph_that_fails_its_audit_compares_everything():
+    draw = np.random.default_rng(6)
+    x = draw.standard_normal((3000, 16)).astype(np.float32)
+    graph = vectors.SmallWorld(x / np.linalg.norm(x, axis=1, keepdims=True))
+    for layer in graph.layers:
+        layer[:] = graph.n  # without links, walks lead nowhere
+    assert graph.audit(0.95) >= vectors.RECALL and graph.whole
