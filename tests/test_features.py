@@ -5,6 +5,8 @@ import math
 from pyspark.sql import functions as F
 
 from faultline.operators import features as feat
+from faultline.plans import summary
+from tests.helpers import summary_rows
 
 
 def _docs(spark, texts):
@@ -42,3 +44,11 @@ def test_repeated_rows_weigh_on_document_frequency(spark):
     w = {r["term"]: r for r in feat.tf_idf(feat.exact_term_frequencies(docs), docs, "term").collect()}
     assert w["a"]["df"] == 2 and w["b"]["df"] == 1
     assert math.isclose(w["a"]["weight"], math.log(4 / 3))
+
+
+def test_term_frequencies_keep_their_text_without_a_join(spark, scratch_dir):
+    rows = [{"batch_id": i, "date_time": "t", "message": m, "Number": 1} for i, m in enumerate(["java at", "java at", "error"])]
+    summary_rows(spark, rows).write.parquet(f"{scratch_dir}/failure_summaries.parquet")
+    tf = summary.hashed_term_frequencies(spark, scratch_dir)
+    assert {tuple(r) for r in tf.collect()} == {("java at", 3967, 1.0), ("java at", 9162, 1.0), ("error", 2207, 1.0)}
+    assert "Join" not in tf._jdf.queryExecution().executedPlan().toString()
