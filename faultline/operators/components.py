@@ -61,7 +61,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one; loops and rows with nulls say nothing. Tasks first contract the edges
     they hold; then each vertex hands the smallest neighbour it knows to its
     larger neighbours and to its smaller ones in turn until all components are
-    stars. Every round is checkpointed.
+    stars. Every round is checkpointed. The joins never broadcast a side, as
+    either may hold all vertices.
     """
     pairs = edges.select(F.col("src").cast("long"), F.col("dst").cast("long")).where("src <> dst")
     now = pairs.mapInArrow(_contract, "src long, dst long").checkpoint()
@@ -69,10 +70,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while tally[0] and tally != before:
         both = now.unionByName(now.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         least = both.groupBy("src").agg(F.min("dst").alias("m")).select("src", F.least("src", "m").alias("m"))
-        large = both.join(least, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+        large = both.join(least.hint("merge"), "src").where("dst > src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
         large = large.where("src <> dst").distinct()
         least = large.groupBy("src").agg(F.min("dst").alias("m"))
-        small = large.join(least, "src").where("dst <> m").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+        small = large.join(least.hint("merge"), "src").where("dst <> m").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
         now = least.withColumnRenamed("m", "dst").unionByName(small).distinct().checkpoint()
         before, tally = tally, _tally(now)
     roots = now.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct()

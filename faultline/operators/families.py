@@ -20,7 +20,8 @@ def failure_families(summary: DataFrame, min_count: int = MIN_FREQUENT_COUNT) ->
 
     Each trace names itself and its versions short of one frame; traces that
     share a version are linked to the first of them, so that a version common
-    to very many traces gives one link for each.
+    to very many traces gives one link for each. Joins are merge joins, as both
+    sides grow with the store and its compressed size is no guide to theirs.
     """
     rows = (summary.distinct().where(F.col("stack_trace_01").isNotNull())
             .select("batch_id", "Number", F.filter(F.array(*FRAMES), lambda f: f.isNotNull()).alias("frames")))
@@ -30,13 +31,13 @@ def failure_families(summary: DataFrame, min_count: int = MIN_FREQUENT_COUNT) ->
         F.concat(F.slice(frames, F.lit(1), gap - 1), F.slice(frames, gap + 1, F.size(frames)))))
     versions = traces.select("id", F.explode(F.array_distinct(shorter)).alias("version"))
     first = versions.groupBy("version").agg(F.min("id").alias("dst"))
-    links = versions.join(first, "version").where("id <> dst").select(F.col("id").alias("src"), "dst")
-    family = traces.join(connected_components(links), "id", "left").select(
-        "frames", F.coalesce("component", "id").alias("family"))
+    links = versions.join(first.hint("merge"), "version").where("id <> dst").select(F.col("id").alias("src"), "dst")
+    family = traces.join(connected_components(links).hint("merge"), "id", "left").select(
+        "frames", F.coalesce("component", "id").alias("family")).checkpoint()
 
     batches = (rows.groupBy("frames", "batch_id").agg(F.sum("Number").alias("n"), F.max("Number").alias("most"))
-               .join(family, "frames").groupBy("family", "batch_id").agg(F.sum("n").alias("n"), F.max("most").alias("most"))
+               .join(family.hint("merge"), "frames").groupBy("family", "batch_id").agg(F.sum("n").alias("n"), F.max("most").alias("most"))
                .groupBy("family").agg(F.count("*").alias("batches"), F.sum("n").alias("total_number"),
                                       F.count_if((F.col("n") >= min_count) & (F.col("most") < min_count)).alias("hidden_batches")))
     names = family.groupBy("family").agg(F.min(F.array_join("frames", "\n")).alias("trace"), F.count("*").alias("traces"))
-    return names.join(batches, "family").select("trace", "traces", "batches", "total_number", "hidden_batches")
+    return names.join(batches.hint("merge"), "family").select("trace", "traces", "batches", "total_number", "hidden_batches")

@@ -3,6 +3,8 @@
 import random
 
 from faultline.operators import components
+from faultline.plans import summary
+from tests.helpers import frames, summary_rows
 
 
 def test_components_with_one_very_large_star(spark, monkeypatch):
@@ -14,3 +16,11 @@ def test_components_with_one_very_large_star(spark, monkeypatch):
     found = components.connected_components(spark.createDataFrame(edges, "src long, dst long"))
     real = [(a, b) for a, b in edges if a is not None and a != b]
     assert dict(map(tuple, found.collect())) == components.spanning_stars(*zip(*real))
+
+
+def test_families_never_broadcast_the_stored_rows(spark, scratch_dir):
+    rows = [{"batch_id": b, "date_time": "t", "Number": 2, **frames("x.Error", "at a", *["at b"] * (b % 2))} for b in range(4)]
+    summary_rows(spark, rows).write.parquet(f"{scratch_dir}/failure_summaries.parquet")
+    found = summary.failure_family_job(spark, scratch_dir)
+    assert [tuple(r) for r in found.collect()] == [("x.Error\nat a", 2, 4, 8, 0)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
