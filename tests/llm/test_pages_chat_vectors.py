@@ -125,3 +125,22 @@ def test_a_graph_that_fails_its_audit_compares_everything():
     for layer in graph.layers:
         layer[:] = graph.n  # without links, walks lead nowhere
     assert graph.audit(0.95) >= vectors.RECALL and graph.whole
+
+
+def test_links_of_a_crowd_are_confirmed_in_parts():
+    """The memory of an audit and of confirming links does not grow with the pairs of a crowd."""
+    rng = np.random.default_rng(4)
+    x = rng.standard_normal((4000, 64))
+    x[:3900] = x[0] + 0.03 * rng.standard_normal((3900, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    graph = vectors.SmallWorld(x[:200])
+    graph.n, graph.whole = len(x), True  # compared whole, without building links
+    graph.hold(x)
+    tracemalloc.start()
+    try:
+        assert graph.audit(0.95) == 1
+        links = sum(len(rows) for rows, _ in graph.links_of(x[:1000], x, 0.95))
+        assert tracemalloc.get_traced_memory()[1] < 200e6
+    finally:
+        tracemalloc.stop()
+    assert links == ((x[:1000] @ x.T) >= 0.95).sum() > 3_000_000
