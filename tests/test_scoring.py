@@ -94,3 +94,11 @@ def test_compared_pairs_grow_with_the_rows(spark, data_dir, monkeypatch):
         rows = triage.distinct_scored(spark, str(data_dir / scale)).count()
         sizes.append(sum(counts) / rows)
     assert sizes[1] < 2 * sizes[0]
+
+
+def test_scored_rows_are_never_broadcast(spark, scratch_dir):
+    texts = [("a b",), ("a c",), ("d",), ("a b",)]
+    spark.createDataFrame(texts, "analysis_text string").write.parquet(f"{scratch_dir}/rows")
+    scored = scoring.score_exact(spark.read.parquet(f"{scratch_dir}/rows"), 3)
+    assert sorted(r["square_distance"] for r in scored.collect()) == [0.0] * 4
+    assert "Broadcast" not in scored._jdf.queryExecution().executedPlan().toString()
