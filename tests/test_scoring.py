@@ -56,6 +56,24 @@ def test_nearest_matches_brute_force(spark, rare, monkeypatch):
         assert math.isclose(got[r["doc"]][1], dists[0][0], abs_tol=1e-6)
 
 
+def test_blocks_together_find_the_nearest_of_all(spark, monkeypatch):
+    """Documents and centres that fill several blocks, against brute force."""
+    monkeypatch.setattr(scoring, "DOCS_TOGETHER", 7)
+    monkeypatch.setattr(scoring, "CENTRES_TOGETHER", 3)
+    rng = random.Random(5)
+    vectors = [{k: rng.choice([1.0, 1.5, 2.0]) for k in rng.sample("abcdef", rng.randint(0, 4))} for _ in range(50)]
+    docs = [(str(i), [(k, v[k]) for k in sorted(v)]) for i, v in enumerate(vectors)]
+    centres = [(i, [(k, v[k]) for k in sorted(v)], i / 8) for i, v in enumerate(vectors[:10])]
+    entries = "v array<struct<k: string, w: double>>"
+    found = scoring._compared(spark.createDataFrame(docs, f"doc string, {entries}"),
+                              spark.createDataFrame(centres, f"cluster int, {entries}, rest double"), 1e-6)
+    expected = set()
+    for i, v in enumerate(vectors):
+        far = [c / 8 + sum((v.get(k, 0) - vectors[c].get(k, 0)) ** 2 for k in "abcdef") for c in range(10)]
+        expected |= {(str(i), c, round(x, 9)) for c, x in enumerate(far) if x <= min(far) + 1e-6}
+    assert {(r["doc"], r["cluster"], round(r["distance"], 9)) for r in found.collect()} == expected
+
+
 def test_equal_norm_centres_tie_to_lower_cluster(spark):
     # Two centres with the same weights (different words, equal frequencies)
     # are equally far from a document sharing nothing with either.
