@@ -48,8 +48,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The place of each document in sequences of 2048 tokens."""
-    return packing.pack_documents(docs, tokenizer_path(), capacity=2048, end_id=0)
+    """The place of each document in sequences of 2048 tokens. Few stretches are
+    kept, as the Python workers also hold what the stages before needed."""
+    return packing.pack_documents(docs, tokenizer_path(), capacity=2048, end_id=0, kept=50_000)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

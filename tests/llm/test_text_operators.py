@@ -56,6 +56,17 @@ def test_encoders_equal_the_library(tokenizer):
         assert "".join(back.decode([ids[:3], ids[3:]])) == library.decode(want.ids, skip_special_tokens=False)
 
 
+def test_encoder_keeps_repeated_stretches_only(tokenizer):
+    library, own = Tokenizer.from_file(tokenizer), TextEncoder(tokenizer, kept=3)
+    text = "x once twice twice thrice, thrice, thrice, a1 a1 b2 b2 c3 c3"
+    for _ in range(2):
+        assert own.encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        assert "twice" in own.stretches and len(own.stretches) == 3 and len(own.known) <= 3
+    once = TextEncoder(tokenizer)
+    once.encode("x once only")
+    assert not once.stretches
+
+
 def test_very_long_words_equal_the_library(tokenizer):
     rnd = random.Random(4)
     library, stream = Tokenizer.from_file(tokenizer), bpe.Transducer(tokenizer)
