@@ -49,7 +49,7 @@ def write_kept(root: str):
         (stores.clustered(out, ["epoch"], stores.offset_block()).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(f"{root}/kept"))
         if not out.isEmpty():
-            stores.write_lines(out, f"{root}/lines", within=["epoch"])
+            stores.write_lines(out, f"{root}/lines", folders=["batch_id", "epoch"])
         out.unpersist()
 
     return process
