@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from faultline.operators import marker
 from faultline.schema import MARKER, MONITOR_INTERVAL_SECONDS
-from faultline.session import write_parallelism
 from faultline.sources import stores
 from faultline.streaming import batches as sb
 
@@ -56,8 +55,7 @@ def process_batch(spark: SparkSession, root: str, text: str = MARKER, interval:
             kept = group_lines(known, positions, text).persist()
             (stores.clustered(kept, ["stage_group"], stores.offset_block()).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("stage_group").parquet(f"{root}/kept"))
-            (kept.select("group_id", "batch_id", F.col("line").alias("value")).repartition(write_parallelism(spark), "group_id", "batch_id")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("group_id", "batch_id").text(f"{root}/lines"))
+            stores.write_lines(kept, f"{root}/lines", folders=["group_id", "batch_id"])
             kept.unpersist()
         lines.unpersist()
         ends = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
