@@ -149,3 +149,13 @@ def test_event_time_windows_drop_and_count_late_records(spark, scratch_dir):
     found = spark.read.parquet(out).selectExpr("hour(window_start)", "objects", "Number").collect()
     assert sorted(map(tuple, found)) == [(0, 2, 2), (2, 2, 2)]
     assert windows.dropped_as_late(query) == 1
+
+
+def test_a_catch_up_stages_one_file_for_each_group(spark, scratch_dir):
+    from pathlib import Path
+
+    rows = spark.range(100 * 30).selectExpr("id AS batch_id", "'x' AS line").persist()
+    batches.stage(rows, f"{scratch_dir}/staging", 0, 30, spread="batch_id")
+    assert len(list(Path(f"{scratch_dir}/staging").glob("*/*/*.parquet"))) == 100
+    batches.stage(rows.where("batch_id < 30"), f"{scratch_dir}/staging", 1, 30, spread="batch_id")
+    assert len(list(Path(f"{scratch_dir}/staging").glob("*/epoch=1/*.parquet"))) > 1
