@@ -159,3 +159,19 @@ def test_a_catch_up_stages_one_file_for_each_group(spark, scratch_dir):
     assert len(list(Path(f"{scratch_dir}/staging").glob("*/*/*.parquet"))) == 100
     batches.stage(rows.where("batch_id < 30"), f"{scratch_dir}/staging", 1, 30, spread="batch_id")
     assert len(list(Path(f"{scratch_dir}/staging").glob("*/epoch=1/*.parquet"))) > 1
+
+
+def test_new_signatures_decode_each_record_once_a_query(spark, scratch_dir):
+    feed_rows(spark, ['{"log_level": "ERROR"}'] * 20).write.parquet(f"{scratch_dir}/feed")
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(value):
+        read.add(1)
+        return value
+
+    records = feed.read_feed_stream(spark, "app-logs", source="parquet", path=f"{scratch_dir}/feed")
+    records = records.withColumn("value", F.udf(seen, "binary").asNondeterministic()("value"))
+    for query in novelty.start_novelty(spark, records, f"{scratch_dir}/out"):
+        query.awaitTermination()
+    assert read.value == 2 * 20
+    assert [tuple(r)[1:] for r in novelty.read_novelty(spark, f"{scratch_dir}/out").collect()] == [(20, 1, 1)]
